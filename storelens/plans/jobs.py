@@ -8,11 +8,18 @@ publish tables live in ``plans.publish`` and ``streaming``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from storelens.config import job_root
 from storelens.operators import analytics, profiling, quality
 from storelens.plans.pipeline import FeedPipeline
+from storelens.plans.publish import GOLD_SCHEMA, StoreHourLake, backfill_dates, publish_by_date, read_by_date
+from storelens.plans.stages import build_store_hour as build_gold_frame
+from storelens.sources.layers import Lake, export_sorted_csv, read_layer, scan_csv_strings, write_csv, write_layer
 
 
 def _pipe(spark: SparkSession, feeds_dir: str) -> FeedPipeline:
@@ -22,6 +29,11 @@ def _pipe(spark: SparkSession, feeds_dir: str) -> FeedPipeline:
 # ------------------------------------------------------------ gold analytics
 
 
+def store_hour_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The gold store-hour table computed from the raw feeds (not published)."""
+    return _pipe(spark, feeds_dir).gold
+
+
 def store_conversion_ranking(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Stores ranked by mean hourly conversion over usable store-hours."""
     return analytics.mean_conversion_by(_pipe(spark, feeds_dir).gold)
@@ -179,27 +191,141 @@ def cleaning_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ silver tables
+# ------------------------------------------------------------ published layers
+
+
+def _lake(spark: SparkSession, feeds_dir: str, job: str) -> StoreHourLake:
+    return StoreHourLake(spark, feeds_dir, job_root(spark, job, feeds_dir))
+
+
+def ingest_bronze_stores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Land the store list with lineage as bronze stores (replacing it)."""
+    lake = _lake(spark, feeds_dir, "ingest_bronze_stores")
+    lake.land_bronze(("stores",))
+    return lake.table("bronze", "stores")
+
+
+def ingest_bronze_footfall(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Land the door-count feed with lineage as bronze footfall."""
+    lake = _lake(spark, feeds_dir, "ingest_bronze_footfall")
+    lake.land_bronze(("footfall",))
+    return lake.table("bronze", "footfall")
+
+
+def ingest_bronze_bills(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Land the till-bill feed with lineage as bronze bills."""
+    lake = _lake(spark, feeds_dir, "ingest_bronze_bills")
+    lake.land_bronze(("bills",))
+    return lake.table("bronze", "bills")
 
 
 def clean_footfall(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Silver door counts (computed, not published; see plans.publish)."""
-    return _pipe(spark, feeds_dir).silver_footfall
+    """Publish silver footfall and its quarantine; return silver footfall."""
+    lake = _lake(spark, feeds_dir, "clean_footfall")
+    lake.land_bronze(("footfall",))
+    lake.clean_footfall()
+    return lake.table("silver", "footfall")
 
 
 def footfall_quarantine(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Door-count readings whose raw count is ERR."""
-    return _pipe(spark, feeds_dir).footfall_quarantine
+    """Publish the quarantine of ERR door-count readings and return it."""
+    lake = _lake(spark, feeds_dir, "footfall_quarantine")
+    lake.land_bronze(("footfall",))
+    lake.clean_footfall()
+    return lake.table("silver", "data_quality_footfall")
 
 
 def clean_bills(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Silver bills: typed, deduplicated and validated."""
-    return _pipe(spark, feeds_dir).silver_bills
+    """Publish silver bills and their rejects; return silver bills."""
+    lake = _lake(spark, feeds_dir, "clean_bills")
+    lake.land_bronze(("stores", "bills"))
+    lake.clean_bills()
+    return lake.table("silver", "bills")
 
 
 def bill_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Deduplicated bills failing the store or trading-hours rule."""
-    return _pipe(spark, feeds_dir).bill_rejects
+    """Publish silver bills and their rejects; return the rejects."""
+    lake = _lake(spark, feeds_dir, "bill_rejects")
+    lake.land_bronze(("stores", "bills"))
+    lake.clean_bills()
+    return lake.table("silver", "bill_rejects")
+
+
+def build_store_hour(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Build gold through the lake and publish it only if every check passes.
+
+    Returns the published table when the checks pass, else the candidate
+    (the earlier published gold, if any, stays in place).
+    """
+    lake = _lake(spark, feeds_dir, "build_store_hour")
+    lake.land_bronze()
+    lake.clean_footfall()
+    lake.clean_bills()
+    outcome = lake.build_gold(publish_on_failure=False)
+    path = outcome.published_path if outcome.published else outcome.candidate_path
+    return spark.read.format(lake.lake.table_format).load(path)
+
+
+def refresh_store_hour(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Run every stage from raw feeds to gold and the CSV export, resuming an
+    interrupted run; return gold as published by the run."""
+    lake = _lake(spark, feeds_dir, "refresh_store_hour")
+    lake.refresh()
+    return lake.table("gold", "store_hour")
+
+
+def export_store_hour_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Export all of gold as one sorted headered CSV file; return it read back."""
+    path = f"{job_root(spark, 'export_store_hour_csv', feeds_dir)}/export/store_hour_csv"
+    export_sorted_csv(_pipe(spark, feeds_dir).gold, ["store_id", "trade_date", "hour"], path, files=1)
+    return scan_csv_strings(spark, path, GOLD_SCHEMA)
+
+
+def store_hour_by_date_partitions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Publish gold with one folder per trade date and read it all back."""
+    path = f"{job_root(spark, 'store_hour_by_date_partitions', feeds_dir)}/gold/store_hour_by_date"
+    publish_by_date(_pipe(spark, feeds_dir).gold, path)
+    return read_by_date(spark, path)
+
+
+BACKFILL_FROM = dt.date(2026, 3, 9)
+BACKFILL_TO = dt.date(2026, 3, 15)
+
+
+def backfill_store_hour_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Publish gold by date, then rebuild only 2026-03-09..2026-03-15 from
+    silver; return the published table afterwards."""
+    lake = _lake(spark, feeds_dir, "backfill_store_hour_dates")
+    lake.land_bronze()
+    lake.clean_footfall()
+    lake.clean_bills()
+    silver_ff = lake.table("silver", "footfall")
+    silver_b = lake.table("silver", "bills")
+    stores = lake.table("bronze", "stores")
+    path = lake.lake.path("gold", "store_hour_by_date")
+    publish_by_date(build_gold_frame(silver_ff, silver_b, stores, lake.cfg), path)
+    backfill_dates(spark, silver_ff, silver_b, stores, path, BACKFILL_FROM, BACKFILL_TO, lake.cfg)
+    return read_by_date(spark, path)
+
+
+def overwrite_layer_rerun(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write the door-count feed as a layer table twice by replacement and
+    read it back: reruns never accumulate rows."""
+    lake = Lake(job_root(spark, "overwrite_layer_rerun", feeds_dir))
+    raw = _pipe(spark, feeds_dir).raw("footfall")
+    for _ in range(2):
+        write_layer(raw, lake, "raw", "footfall")
+    return read_layer(spark, lake, "raw", "footfall")
+
+
+def feed_csv_roundtrip(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write the bill feed as headered CSV files and read them back as text."""
+    path = f"{job_root(spark, 'feed_csv_roundtrip', feeds_dir)}/raw/bills_csv"
+    raw = _pipe(spark, feeds_dir).raw("bills")
+    as_text = raw.withColumn("received_at", F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
+    write_csv(as_text, path)
+    schema = ", ".join(f"{c} STRING" for c in as_text.columns)
+    return scan_csv_strings(spark, path, StructType.fromDDL(schema)).select(*as_text.columns)
 
 
 def hourly_bill_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
