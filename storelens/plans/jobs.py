@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.config import job_root
-from storelens.operators import analytics, profiling, quality
+from storelens.operators import analytics, profiling, quality, synth
 from storelens.plans.pipeline import FeedPipeline
 from storelens.plans.publish import GOLD_SCHEMA, StoreHourLake, backfill_dates, publish_by_date, read_by_date
 from storelens.plans.stages import build_store_hour as build_gold_frame
@@ -453,3 +453,73 @@ def orphan_bill_hours(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
     p = _pipe(spark, feeds_dir)
     return profiling.orphan_bill_hours(aggregate_hourly(p.silver_bills), p.silver_footfall)
+
+
+# ------------------------------------------------------------ synthetic load
+
+SYNTH_SEED = 1537
+
+
+def _synth_grid(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return synth.add_cell_ordinal(synth.synth_stores_like(_pipe(spark, feeds_dir).raw("stores")))
+
+
+def synth_store_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A synthetic store dimension as large as the store list."""
+    return synth.synth_stores_like(_pipe(spark, feeds_dir).raw("stores")).select("store_id", "city", "format")
+
+
+def cell_ordinal(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every synthetic store, day and trading hour with its gap-free ordinal."""
+    return _synth_grid(spark, feeds_dir).select("store_id", "trade_date", "hour", "cell_ordinal")
+
+
+def calendar_weighted_traffic(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Planned visitors of every synthetic store-hour."""
+    return synth.apply_calendar_weights(_synth_grid(spark, feeds_dir)).select("store_id", "trade_date", "hour", "visitors")
+
+
+def seeded_uniform_draws(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A repeatable uniform draw in [0.7, 1.3) per synthetic store-hour."""
+    keys = ["store_id", "trade_date", "hour"]
+    return synth.add_seeded_uniform(_synth_grid(spark, feeds_dir), keys, SYNTH_SEED, 0.7, 1.3).select(*keys, "u")
+
+
+def seeded_lognormal_amounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A repeatable log-normal amount (mu 6.0, sigma 0.7) per synthetic store-hour."""
+    keys = ["store_id", "trade_date", "hour"]
+    return synth.add_seeded_lognormal(_synth_grid(spark, feeds_dir), keys, SYNTH_SEED, 6.0, 0.7).select(*keys, "amount")
+
+
+def inject_counter_faults(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The synthetic traffic grid as a raw counter feed with planted faults."""
+    return synth.inject_reading_faults(synth.apply_calendar_weights(_synth_grid(spark, feeds_dir)))
+
+
+def expand_bill_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One synthetic bill row per bill counted in each clean store-hour."""
+    from storelens.operators.conform import aggregate_hourly
+
+    return synth.expand_counts(aggregate_hourly(_pipe(spark, feeds_dir).silver_bills))
+
+
+def inject_duplicate_bills(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Expanded bills plus a second copy of the chosen noon bills."""
+    p = _pipe(spark, feeds_dir)
+    return synth.duplicate_first_noon_bills(expand_bill_counts(spark, feeds_dir), p.raw("stores"))
+
+
+def inject_invalid_bills(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The bill feed (text columns) plus 135 planted invalid bills."""
+    p = _pipe(spark, feeds_dir)
+    bills = p.raw("bills").select("bill_id", "store_id", "bill_ts", "items", "bill_amount")
+    return bills.unionByName(synth.planted_invalid_bills(p.raw("stores")))
+
+
+def store_hour_grid(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every store x trading day x trading hour of the calendar."""
+    from storelens.operators.conform import dense_grid
+
+    p = _pipe(spark, feeds_dir)
+    cfg = p.cfg
+    return dense_grid(p.raw("stores").select("store_id"), cfg.calendar_start, cfg.calendar_days, cfg.trading_hours)

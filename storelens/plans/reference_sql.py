@@ -494,6 +494,73 @@ FROM bills"""
 
 OVERWRITE_LAYER_RERUN_SQL = "SELECT store_id, trade_date, hour, counter_status, footfall, received_at FROM footfall"
 
+# ---------------------------------------------------------------- synthetic load
+
+_SYN_STORES = """syn AS (
+    SELECT i AS store_index, printf('SYN%06d', i + 1) AS store_id,
+           printf('CITY%02d', i % 6) AS city, CASE WHEN i % 2 = 0 THEN 'Mall' ELSE 'High Street' END AS format
+    FROM range((SELECT COUNT(*) FROM stores)) AS r(i)
+)"""
+_SYN_GRID = _SYN_STORES + """,
+grid AS (
+    SELECT s.store_index, s.store_id, CAST(DATE '2026-03-02' + CAST(c // 12 AS INTEGER) AS DATE) AS trade_date,
+           CAST(10 + c % 12 AS INTEGER) AS hour, CAST(s.store_index * 1080 + c AS BIGINT) AS cell_ordinal
+    FROM syn s, range(1080) AS r(c)
+),
+traffic AS (
+    SELECT *, CAST(ROUND(30 * CASE WHEN hour BETWEEN 18 AND 20 THEN 1.8 WHEN hour BETWEEN 14 AND 16 THEN 0.6 ELSE 1.0 END
+                           * CASE WHEN isodow(trade_date) IN (6, 7) THEN 1.6 ELSE 1.0 END, 0) AS INTEGER) AS visitors
+    FROM grid
+)"""
+
+SYNTH_STORE_DIMENSION_SQL = f"WITH {_SYN_STORES} SELECT store_id, city, format FROM syn"
+CELL_ORDINAL_SQL = f"WITH {_SYN_GRID} SELECT store_id, trade_date, hour, cell_ordinal FROM grid"
+CALENDAR_WEIGHTED_TRAFFIC_SQL = f"WITH {_SYN_GRID} SELECT store_id, trade_date, hour, visitors FROM traffic"
+INJECT_COUNTER_FAULTS_SQL = f"""WITH {_SYN_GRID}
+SELECT store_id, strftime(trade_date, '%Y-%m-%d') AS trade_date, CAST(hour AS VARCHAR) AS hour,
+       CASE WHEN cell_ordinal % 54 = 0 THEN 'OFFLINE' ELSE 'OK' END AS counter_status,
+       CASE WHEN cell_ordinal % 54 = 0 THEN '0'
+            WHEN cell_ordinal % 54 = 1 OR cell_ordinal % 216 = 2 THEN 'ERR'
+            ELSE CAST(visitors AS VARCHAR) END AS footfall
+FROM traffic"""
+
+STORE_HOUR_GRID_SQL = """SELECT s.store_id, CAST(DATE '2026-03-02' + CAST(d AS INTEGER) AS DATE) AS trade_date,
+       CAST(h AS INTEGER) AS hour, CAST(d AS INTEGER) AS day_index
+FROM stores s, range(90) AS r(d), range(10, 22) AS t(h)"""
+
+EXPAND_BILL_COUNTS_SQL = f"""WITH {SILVER_BILLS_CTE}, {HOURLY_CTE}
+SELECT printf('%s-%s-%02d-%05d', store_id, strftime(trade_date, '%Y%m%d'), hour, m) AS bill_id,
+       store_id,
+       CAST(trade_date AS TIMESTAMP) + to_hours(hour) + to_minutes(m % 60) AS bill_ts,
+       CAST(m AS INTEGER) AS m
+FROM hourly, range(1, bills + 1) AS r(m)
+WHERE trade_date IS NOT NULL AND hour IS NOT NULL AND bills > 0"""
+
+INJECT_DUPLICATE_BILLS_SQL = f"""WITH expanded AS ({EXPAND_BILL_COUNTS_SQL}),
+pos AS (SELECT store_id, row_number() OVER (ORDER BY store_id) - 1 AS idx FROM (SELECT DISTINCT store_id FROM stores)),
+keyed AS (
+    SELECT e.*, p.idx * 90 + date_diff('day', DATE '2026-03-02', CAST(e.bill_ts AS DATE)) AS k
+    FROM expanded e LEFT JOIN pos p ON e.store_id = p.store_id
+)
+SELECT bill_id, store_id, bill_ts, m FROM keyed
+UNION ALL
+SELECT bill_id, store_id, bill_ts, m FROM keyed
+WHERE hour(bill_ts) = 12 AND m = 1 AND k % 8 = 3 AND k < 1040"""
+
+INJECT_INVALID_BILLS_SQL = """WITH pos AS (SELECT store_id, row_number() OVER (ORDER BY store_id) - 1 AS idx FROM stores),
+n AS (SELECT COUNT(*) AS n FROM stores),
+planted AS (
+    SELECT j, printf('B9%06d', j) AS bill_id,
+           CASE WHEN j < 75 THEN 'ST-UNKNOWN' ELSE (SELECT store_id FROM pos WHERE idx = j % n.n) END AS store_id,
+           printf('%s %02d:15:00', strftime(DATE '2026-03-02' + CAST(j % 28 AS INTEGER), '%Y-%m-%d'),
+                  CASE WHEN j < 75 THEN 11 + j % 9 ELSE 3 + j % 3 END) AS bill_ts,
+           CAST(1 + j % 8 AS VARCHAR) AS items,
+           printf('%.2f', CAST(400 + j % 900 AS DOUBLE)) AS bill_amount
+    FROM range(135) AS r(j), n
+)
+SELECT bill_id, store_id, bill_ts, items, bill_amount FROM bills
+UNION ALL SELECT bill_id, store_id, bill_ts, items, bill_amount FROM planted"""
+
 # Every job with a reference statement, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "build_store_hour": BUILD_STORE_HOUR_SQL,
@@ -539,4 +606,12 @@ REFERENCE_SQL: dict[str, str] = {
     "sensor_outage_runs": SENSOR_OUTAGE_RUNS_SQL,
     "missing_footfall_hours": MISSING_FOOTFALL_HOURS_SQL,
     "orphan_bill_hours": ORPHAN_BILL_HOURS_SQL,
+    "synth_store_dimension": SYNTH_STORE_DIMENSION_SQL,
+    "cell_ordinal": CELL_ORDINAL_SQL,
+    "calendar_weighted_traffic": CALENDAR_WEIGHTED_TRAFFIC_SQL,
+    "inject_counter_faults": INJECT_COUNTER_FAULTS_SQL,
+    "store_hour_grid": STORE_HOUR_GRID_SQL,
+    "expand_bill_counts": EXPAND_BILL_COUNTS_SQL,
+    "inject_duplicate_bills": INJECT_DUPLICATE_BILLS_SQL,
+    "inject_invalid_bills": INJECT_INVALID_BILLS_SQL,
 }

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 # The text columns of each feed, in table order.  These are the columns that
 # the lineage fingerprint covers.
@@ -31,6 +32,14 @@ def feed_columns(name: str) -> list[str]:
     return cols
 
 
+def feed_schema(name: str) -> StructType:
+    """The landing schema of a raw feed: text columns, then ``received_at``."""
+    fields = [StructField(c, StringType(), True) for c in FEED_TEXT_COLUMNS[name]]
+    if name != "stores":
+        fields.append(StructField(LANDING_COLUMN, TimestampType(), True))
+    return StructType(fields)
+
+
 def feed_path(feeds_dir: str, name: str) -> str:
     return f"{feeds_dir.rstrip('/')}/{name}.parquet"
 

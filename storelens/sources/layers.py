@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV settings that keep text byte for byte: no trimming on write, quotes
-# escaped by doubling, and an empty text written as "" so that it reads back
-# as empty text while an empty field reads back as NULL.
+# escaped by doubling, NULL written as an empty field and empty text as "".
+# On read, an empty field yields the NUL character, which is declared the
+# NULL marker (it never occurs in feed text), while "" stays empty text.
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "nullValue": "",
+    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -29,6 +32,8 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",

@@ -1,0 +1,95 @@
+"""Live hourly bill count and revenue per store from the bill stream.
+
+Per bill id only the first landed copy counts, and only if it lands at most
+``lateness`` after the end of its hour.  The event time of each row is the
+deadline of its hour (hour end + lateness), so a window's state is dropped,
+and its row emitted once, when the watermark passes that deadline: from then
+on no bill can still count for it.  The watermark trails the largest deadline
+seen by ``lateness`` + one hour + ``clock_slack``, which keeps it behind the
+landing clock as long as bills are not stamped more than ``clock_slack``
+after they land; a later copy of a bill is dropped by the deduplication state
+while its first copy's window is open and is late afterwards.
+
+Landing order: the stream must deliver rows in landing order; two copies of
+one bill inside the same micro-batch are told apart only by the order within
+their landing file, so copies should land in different files or in one
+unsplit file.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from storelens.config import prepare_session
+from storelens.functions.numeric import money_round, money_sum
+from storelens.functions.parse import parse_double, parse_timestamp
+from storelens.streaming.ingest import read_landing
+
+OUTPUT_COLUMNS = ("store_id", "window_start", "window_end", "bills", "revenue")
+
+
+def hourly_revenue(
+    bills: DataFrame,
+    lateness_hours: int = 2,
+    clock_slack_hours: int = 1,
+) -> DataFrame:
+    """The streaming aggregation (append mode) over a stream of raw bills.
+
+    Rows with an unparseable bill time never count; rows with a NULL bill id
+    still advance the watermark (a feed can send such heartbeats) but never
+    count.
+    """
+    ts = parse_timestamp("bill_ts")
+    timed = bills.select(
+        "bill_id",
+        "store_id",
+        "bill_amount",
+        "received_at",
+        F.date_trunc("hour", ts).alias("window_start"),
+    ).where(F.col("window_start").isNotNull())
+    timed = timed.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")).withColumn(
+        "deadline", F.col("window_end") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+    )
+    delay = lateness_hours + 1 + clock_slack_hours
+    # The id test is folded into one predicate with the deadline test: a
+    # plain "bill_id IS NOT NULL" would be pushed below the watermark into
+    # the scan, and heartbeat rows could then no longer move the clock.
+    on_time_bill = F.coalesce(F.col("bill_id").isNotNull() & (F.col("received_at") <= F.col("deadline")), F.lit(False))
+    counted = (
+        timed.withWatermark("deadline", f"{delay} hours")
+        .dropDuplicatesWithinWatermark(["bill_id"])
+        .where(on_time_bill)
+    )
+    return (
+        counted.groupBy("store_id", "window_start", "window_end", "deadline")
+        .agg(
+            F.count(F.lit(1)).alias("bills"),
+            money_sum(parse_double("bill_amount")).alias("_revenue"),
+        )
+        .select(
+            "store_id",
+            "window_start",
+            "window_end",
+            "bills",
+            money_round("_revenue").alias("revenue"),
+        )
+    )
+
+
+def start_hourly_revenue(
+    spark: SparkSession,
+    landing_dir: str,
+    out_path: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the live hourly revenue query from a bill landing folder into a
+    checkpointed Parquet table (each window appended once, when final)."""
+    prepare_session(spark)
+    agg = hourly_revenue(read_landing(spark, landing_dir, "bills", files_per_batch))
+    writer = agg.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(out_path)
