@@ -1,19 +1,25 @@
 """Live hourly bill count and revenue per store from the bill stream.
 
 Per bill id only the first landed copy counts, and only if it lands at most
-``lateness`` after the end of its hour.  The event time of each row is the
-deadline of its hour (hour end + lateness), so a window's state is dropped,
-and its row emitted once, when the watermark passes that deadline: from then
-on no bill can still count for it.  The watermark trails the largest deadline
-seen by ``lateness`` + one hour + ``clock_slack``, which keeps it behind the
-landing clock as long as bills are not stamped more than ``clock_slack``
-after they land; a later copy of a bill is dropped by the deduplication state
-while its first copy's window is open and is late afterwards.
-
-Landing order: the stream must deliver rows in landing order; two copies of
-one bill inside the same micro-batch are told apart only by the order within
-their landing file, so copies should land in different files or in one
-unsplit file.
+``lateness`` after the end of its hour.  Two streaming queries, each with its
+own event-time clock, do the work:
+
+1. ``first_copies`` keeps the first landed copy of every bill id.  Its clock
+   is the landing time; an id is remembered for ``horizon`` after its first
+   copy landed, so resent and corrected copies are dropped even when the
+   first copy was itself late.  Rows without an id pass straight through
+   (they never count, but a feed can send them as heartbeats).
+2. ``hourly_revenue`` reads the first copies and counts those landing in
+   time.  Its event time is the deadline of each bill's hour (hour end +
+   lateness); the watermark trails the largest deadline by lateness + one
+   hour + ``clock_slack``, which keeps it behind the landing clock as long as
+   bills are not stamped more than ``clock_slack`` after they land.  A
+   window's row is appended once, when the watermark passes its deadline:
+   from then on no bill can still count for it.
+
+Landing order: rows must reach the first query in landing order; two copies
+of one bill in the same micro-batch are told apart only by their order
+within the landing file (landing time, then fingerprint).
 """
 
 from __future__ import annotations
@@ -25,24 +31,37 @@ from pyspark.sql.streaming import StreamingQuery
 from storelens.config import prepare_session
 from storelens.functions.numeric import money_round, money_sum
 from storelens.functions.parse import parse_double, parse_timestamp
+from storelens.sources.feeds import feed_columns, feed_schema
 from storelens.streaming.ingest import read_landing
 
 OUTPUT_COLUMNS = ("store_id", "window_start", "window_end", "bills", "revenue")
 
 
-def hourly_revenue(
-    bills: DataFrame,
-    lateness_hours: int = 2,
-    clock_slack_hours: int = 1,
-) -> DataFrame:
-    """The streaming aggregation (append mode) over a stream of raw bills.
+def first_copies(bills: DataFrame, horizon_days: int = 7) -> DataFrame:
+    """The first landed copy of every bill id among copies with a readable
+    bill time (streaming, append mode).  Other rows pass through unchanged;
+    they never count."""
+    cols = feed_columns("bills")
+    clocked = bills.select(*cols).withWatermark("received_at", f"{int(horizon_days)} days")
+    # One predicate per branch that also reads the event-time column, so the
+    # optimizer cannot push the id test below the watermark into the scan.
+    countable = F.coalesce(
+        F.col("bill_id").isNotNull() & parse_timestamp("bill_ts").isNotNull() & F.col("received_at").isNotNull(),
+        F.lit(False),
+    )
+    firsts = clocked.where(countable).dropDuplicatesWithinWatermark(["bill_id"])
+    others = clocked.where(~countable)
+    return firsts.unionByName(others)
+
+
+def hourly_revenue(copies: DataFrame, lateness_hours: int = 2, clock_slack_hours: int = 1) -> DataFrame:
+    """Windowed bill count and revenue over first copies (append mode).
 
     Rows with an unparseable bill time never count; rows with a NULL bill id
-    still advance the watermark (a feed can send such heartbeats) but never
-    count.
+    still advance the watermark but never count.
     """
     ts = parse_timestamp("bill_ts")
-    timed = bills.select(
+    timed = copies.select(
         "bill_id",
         "store_id",
         "bill_amount",
@@ -57,11 +76,7 @@ def hourly_revenue(
     # plain "bill_id IS NOT NULL" would be pushed below the watermark into
     # the scan, and heartbeat rows could then no longer move the clock.
     on_time_bill = F.coalesce(F.col("bill_id").isNotNull() & (F.col("received_at") <= F.col("deadline")), F.lit(False))
-    counted = (
-        timed.withWatermark("deadline", f"{delay} hours")
-        .dropDuplicatesWithinWatermark(["bill_id"])
-        .where(on_time_bill)
-    )
+    counted = timed.withWatermark("deadline", f"{delay} hours").where(on_time_bill)
     return (
         counted.groupBy("store_id", "window_start", "window_end", "deadline")
         .agg(
@@ -78,18 +93,38 @@ def hourly_revenue(
     )
 
 
-def start_hourly_revenue(
+def _sink(df: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(out_path)
+
+
+def start_first_copies(
     spark: SparkSession,
     landing_dir: str,
     out_path: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    horizon_days: int = 7,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the live hourly revenue query from a bill landing folder into a
-    checkpointed Parquet table (each window appended once, when final)."""
+    """Start the deduplicating query from a bill landing folder."""
     prepare_session(spark)
-    agg = hourly_revenue(read_landing(spark, landing_dir, "bills", files_per_batch))
-    writer = agg.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(out_path)
+    landed = read_landing(spark, landing_dir, "bills", files_per_batch)
+    return _sink(first_copies(landed, horizon_days), out_path, checkpoint, available_now)
+
+
+def start_hourly_revenue(
+    spark: SparkSession,
+    copies_path: str,
+    out_path: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the windowed revenue query over the first-copies table."""
+    prepare_session(spark)
+    reader = spark.readStream.schema(feed_schema("bills"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _sink(hourly_revenue(reader.parquet(copies_path)), out_path, checkpoint, available_now)
