@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.config import job_root
-from storelens.operators import analytics, profiling, quality, synth
+from storelens.config import job_root, new_run_id
+from storelens.operators import analytics, modeling, profiling, quality, synth
 from storelens.plans.pipeline import FeedPipeline
 from storelens.plans.publish import GOLD_SCHEMA, StoreHourLake, backfill_dates, publish_by_date, read_by_date
 from storelens.plans.stages import build_store_hour as build_gold_frame
@@ -523,3 +523,53 @@ def store_hour_grid(spark: SparkSession, feeds_dir: str) -> DataFrame:
     p = _pipe(spark, feeds_dir)
     cfg = p.cfg
     return dense_grid(p.raw("stores").select("store_id"), cfg.calendar_start, cfg.calendar_days, cfg.trading_hours)
+
+
+# ------------------------------------------------------------ estimates
+
+
+def conversion_shrinkage(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stores ranked by conversion shrunk toward the chain-wide rate."""
+    return modeling.conversion_shrinkage(_pipe(spark, feeds_dir).gold)
+
+
+def store_traffic_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stores grouped by hourly and weekly traffic shape and conversion."""
+    p = _pipe(spark, feeds_dir)
+    return modeling.traffic_clusters(p.gold, p.cfg.trading_hours)
+
+
+def footfall_imputation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A complete store-hour series with unusable or missing footfall filled in."""
+    p = _pipe(spark, feeds_dir)
+    return modeling.footfall_imputation(p.gold, p.raw("stores"), p.cfg.trading_hours)
+
+
+def daily_bills_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each store's daily bills and revenue for the next 14 days."""
+    return modeling.daily_bills_forecast(_pipe(spark, feeds_dir).silver_bills, 14)
+
+
+def anomalous_footfall_readings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Door-count readings implausible for their store, weekday and hour."""
+    p = _pipe(spark, feeds_dir)
+    return modeling.anomalous_readings(p.raw("footfall"), p.cfg.offline_status, p.cfg.fault_tokens)
+
+
+# ------------------------------------------------------------ incremental upkeep
+
+
+def upsert_silver_bills(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Silver bills maintained by merging each landing day's bills on bill_id."""
+    from storelens.plans.incremental import run_landing_groups
+
+    root = job_root(spark, "upsert_silver_bills", feeds_dir) + "/" + new_run_id()
+    return run_landing_groups(spark, feeds_dir, root, with_gold=False).silver_bills()
+
+
+def store_hour_incremental(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Gold kept current landing day by landing day, rewriting touched dates only."""
+    from storelens.plans.incremental import run_landing_groups
+
+    root = job_root(spark, "store_hour_incremental", feeds_dir) + "/" + new_run_id()
+    return run_landing_groups(spark, feeds_dir, root, with_gold=True).gold()
