@@ -55,7 +55,22 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, with_source_file:
     cols = [F.col(c) for c in feed_columns(name)]
     if with_source_file:
         cols.append(F.col("_metadata.file_path").alias("_source_file"))
-    return df.select(*cols)
+    return spread_narrow_scan(df.select(*cols))
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A feed landed as one large file with one row group is read by one task,
+    and every per-row step before the first shuffle (parsing, fingerprints)
+    would run in that task alone.  Such a scan is redistributed round-robin
+    over the default parallelism; a scan of many files is left as it is.  The
+    check reads the planned partition count only and runs no job.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_feeds(spark: SparkSession, feeds_dir: str, with_source_file: bool = False) -> dict[str, DataFrame]:
