@@ -41,6 +41,15 @@ def add_row_hash(df: DataFrame, columns: Sequence[str], sep: str = ROW_HASH_SEPA
     return df.withColumn("_row_hash", row_hash(columns, sep))
 
 
+def _has_file_metadata(df: DataFrame) -> bool:
+    """Whether ``df`` is a file scan exposing the hidden ``_metadata`` column."""
+    try:
+        df.select(F.col("_metadata.file_path")).schema
+    except Exception:
+        return False
+    return True
+
+
 def add_lineage(
     df: DataFrame,
     text_columns: Sequence[str],
@@ -54,7 +63,7 @@ def add_lineage(
     """
     if "_source_file" in df.columns:
         src = F.col("_source_file")
-    elif source_file:
+    elif source_file and _has_file_metadata(df):
         src = F.col("_metadata.file_path")
     else:
         src = F.lit(None).cast("string")
