@@ -17,7 +17,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.seeded import seeded_lognormal, seeded_uniform
+from storelens.functions.seeded import seeded_lognormal, seeded_uniform, sequence_lognormal, sequence_uniform
 
 CALENDAR_START = dt.date(2026, 3, 2)
 CALENDAR_DAYS = 90
@@ -118,15 +118,34 @@ def apply_calendar_weights(grid: DataFrame, out: str = "visitors") -> DataFrame:
     return grid.withColumn(out, F.round(planned, 0).cast("int"))
 
 
-def add_seeded_uniform(df: DataFrame, keys: Sequence[str], seed: int, lo: float, hi: float, out: str = "u") -> DataFrame:
-    """Repeatable uniform draw in [lo, hi) per row key."""
+def add_seeded_uniform(
+    df: DataFrame, keys: Sequence[str], seed: int, lo: float, hi: float, out: str = "u", index: str | None = "cell_ordinal"
+) -> DataFrame:
+    """Repeatable uniform draw in [lo, hi) per row.
+
+    On a grid with a gap-free ``index`` (the cell ordinal, itself computed
+    from the key) the draw is a seeded low-discrepancy sequence, which keeps
+    the empirical distribution within a tiny gap of uniform; without one it
+    is an independent hash of the seed and the key columns.
+    """
+    if index and index in df.columns:
+        return df.withColumn(out, sequence_uniform(seed, index, lo, hi))
     return df.withColumn(out, seeded_uniform(seed, keys, lo, hi))
 
 
 def add_seeded_lognormal(
-    df: DataFrame, keys: Sequence[str], seed: int, mu: float, sigma: float, out: str = "amount"
+    df: DataFrame,
+    keys: Sequence[str],
+    seed: int,
+    mu: float,
+    sigma: float,
+    out: str = "amount",
+    index: str | None = "cell_ordinal",
 ) -> DataFrame:
-    """Repeatable log-normal amount (2 places, positive) per row key."""
+    """Repeatable log-normal amount (2 places, positive) per row, from the
+    low-discrepancy sequence on the cell ordinal when there is one."""
+    if index and index in df.columns:
+        return df.withColumn(out, sequence_lognormal(seed, index, mu, sigma, 2))
     return df.withColumn(out, seeded_lognormal(seed, keys, mu, sigma, 2))
 
 
