@@ -138,7 +138,10 @@ class IncrementalStoreHour:
         changed = best.where(F.col("_new"))
         keys = changed.select("store_id", F.to_date("bill_ts").alias("trade_date"), F.hour("bill_ts").alias("hour"))
         if old is not None:
-            replaced = old.join(changed.select("bill_id"), "bill_id", "left_semi").select(
+            # NULL ids form one group too, so their stored row is replaced by
+            # a newer NULL-id copy: match ids null-safely.
+            new_ids = changed.select(F.col("bill_id").alias("_new_id"))
+            replaced = old.join(new_ids, old["bill_id"].eqNullSafe(new_ids["_new_id"]), "left_semi").select(
                 "store_id", F.to_date("bill_ts").alias("trade_date"), F.hour("bill_ts").alias("hour")
             )
             keys = keys.unionByName(replaced)
