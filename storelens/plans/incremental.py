@@ -16,8 +16,9 @@ touches only what the group can change:
 * Gold is partitioned by trade date; only the dates of store-hours touched by
   new readings or changed bills are recomputed and replaced.
 
-Applied groups are recorded in a progress table, so a restarted run skips
-them.  Merged state is checkpointed to the shared folder before it replaces
+Bronze is landed once, partitioned by landing date, so each group reads its
+own partition only.  Applied groups are recorded in a progress table, so a
+restarted run skips them.  Merged state is checkpointed to the shared folder before it replaces
 the folders it was read from.
 """
 
@@ -41,11 +42,6 @@ log = logging.getLogger(__name__)
 SILVER_BILL_COLUMNS = list(stages.BILL_OUT) + ["received_at", "_source_file", "_ingested_at", "_row_hash"]
 
 
-def landing_days(df: DataFrame) -> list[dt.date]:
-    """The UTC landing dates present in a feed, oldest first (a short list)."""
-    return [r["d"] for r in df.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
-
-
 class IncrementalStoreHour:
     """Silver bills, silver footfall and gold maintained group by group."""
 
@@ -234,6 +230,25 @@ class IncrementalStoreHour:
         log.info("applied landing group %s", landing_date)
 
 
+def land_bronze_by_day(spark: SparkSession, bronze: DataFrame, path: str, fmt: str) -> DataFrame:
+    """Bronze rows stored once, partitioned by UTC landing date.
+
+    Each landing group then reads only its own partition (partition pruning)
+    instead of rescanning, fingerprinting and filtering the whole feed.  A
+    completed write is kept, so a restarted run reuses the same bronze rows
+    and their lineage.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        (
+            bronze.withColumn("landing_date", F.to_date("received_at"))
+            .write.mode("overwrite")
+            .format(fmt)
+            .partitionBy("landing_date")
+            .save(path)
+        )
+    return spark.read.format(fmt).load(path)
+
+
 def run_landing_groups(
     spark: SparkSession,
     feeds_dir: str,
@@ -246,20 +261,26 @@ def run_landing_groups(
     prepare_session(spark)
     stores = stages.ingest_bronze(read_feed(spark, feeds_dir, "stores", True), "stores")
     inc = IncrementalStoreHour(spark, root, stores, cfg)
-    bronze_bills = stages.ingest_bronze(read_feed(spark, feeds_dir, "bills", True), "bills")
-    bronze_ff = stages.ingest_bronze(read_feed(spark, feeds_dir, "footfall", True), "footfall") if with_gold else None
-    days = set(landing_days(bronze_bills))
-    if bronze_ff is not None:
-        days |= set(landing_days(bronze_ff))
+    lake = inc.lake
+    feeds = ["bills", "footfall"] if with_gold else ["bills"]
+    landed = {
+        feed: land_bronze_by_day(
+            spark,
+            stages.ingest_bronze(read_feed(spark, feeds_dir, feed, True), feed),
+            lake.path("bronze", f"{feed}_by_landing"),
+            cfg.table_format,
+        )
+        for feed in feeds
+    }
+    days: set[dt.date] = set()
+    for df in landed.values():
+        days |= {r["landing_date"] for r in df.select("landing_date").distinct().collect()}
     done = inc.applied()
-    for day in sorted(days):
+    for day in sorted(d for d in days if d is not None):
         if day in done:
             continue
-        on_day = F.to_date("received_at") == F.lit(day)
-        inc.apply_group(
-            day,
-            bronze_ff.where(on_day) if bronze_ff is not None else None,
-            bronze_bills.where(on_day),
-            update_gold=with_gold,
-        )
+        group = {
+            feed: df.where(F.col("landing_date") == F.lit(day)).drop("landing_date") for feed, df in landed.items()
+        }
+        inc.apply_group(day, group.get("footfall"), group["bills"], update_gold=with_gold)
     return inc
