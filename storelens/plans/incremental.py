@@ -113,7 +113,9 @@ class IncrementalStoreHour:
     def merge_bills(self, group: DataFrame, landing_date: dt.date, run_at: dt.datetime) -> DataFrame:
         """Merge one landing group of bronze bills; returns the store-hours
         (store, date, hour) whose bill totals may have changed."""
-        classified = stages.classify_bills(group, self.stores, self.cfg)
+        # Typed, deduplicated and classified once: the touched buckets, the
+        # merge and the group's rejects all read this materialised frame.
+        classified = stages.classify_bills(group, self.stores, self.cfg).checkpoint(eager=True)
         winners = classified.select(*SILVER_BILL_COLUMNS, "reject_reason").withColumn("_bucket", self._bucket())
         touched_buckets = [r["_bucket"] for r in winners.select("_bucket").distinct().collect()]
         state = self._read(self.state_path)
