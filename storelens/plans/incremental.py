@@ -195,7 +195,9 @@ class IncrementalStoreHour:
         if None in dates:
             bill_filter = bill_filter | F.col("bill_ts").isNull()
         bills = self.silver_bills().where(bill_filter)
-        fresh = stages.build_store_hour(footfall, bills, self.stores, self.cfg).checkpoint(eager=True)
+        # Gold reads silver footfall and the bill state and replaces only its
+        # own date folders, so it is written straight from the plan.
+        fresh = stages.build_store_hour(footfall, bills, self.stores, self.cfg)
         (
             fresh.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
