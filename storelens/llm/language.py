@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import read_table
+from storelens.llm.tables import read_table, ship_code
 
 UNKNOWN = "und"
 #: Words whose phrase counts a task remembers.
@@ -137,6 +137,8 @@ def learn_samples(
 def predict_language(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
     """Struct of `lang` and `score` (0 to 1) for each text; `und` and 0 for null or without a letter."""
 
+    ship_code()
+
     @F.arrow_udf(_RESULT)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counts = _phrase_counts(samples)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.llm.components import connected
-from storelens.llm.tables import read_table, saved
+from storelens.llm.tables import read_table, saved, ship_code
 from storelens.llm.words import mix, text_slices, window_hashes, word_hashes, word_spans
 
 WIDTH = 5
@@ -224,6 +224,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     and A-Z counts as a-z. A null or blank text is linked with nothing. Rows that share a doc_id
     count as one document. A row without one joins no group but that of its exact copies.
     """
+    ship_code()
     described = _described(docs)
     classes = described.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("id"), F.any_value("size").alias("size"), F.any_value("keys").alias("keys")

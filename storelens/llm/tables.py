@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.config import shared_dir
 
 
+@lru_cache(maxsize=None)
+def _ship(application: str) -> None:
+    package = Path(__file__).resolve().parents[1]
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="storelens-code-")), "storelens.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for file in sorted(package.rglob("*.py")):
+            z.write(file, file.relative_to(package.parent))
+    SparkSession.active().sparkContext.addPyFile(archive)
+
+
+def ship_code() -> None:
+    """Make this package importable in the active session's Python tasks, wherever they run."""
+    _ship(SparkSession.active().sparkContext.applicationId)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import read_table
+from storelens.llm.tables import read_table, ship_code
 
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -93,6 +93,8 @@ def _token_counts(vocabulary: Vocabulary) -> TokenCounts:
 def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:
     """Struct of `words` and `tokens` of each text; both 0 for a null or blank text."""
 
+    ship_code()
+
     @F.arrow_udf("struct<words: long, tokens: long>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _token_counts(vocabulary)

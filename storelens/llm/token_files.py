@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.llm import rans
-from storelens.llm.tables import new_folder, read_table
+from storelens.llm.tables import new_folder, read_table, ship_code
 
 SEGMENT_TOKENS = 1 << 21
 #: Words whose ids a task remembers.
@@ -103,6 +103,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -
         if ids:
             yield segment()
 
+    ship_code()
     binaries, longs = pa.list_(pa.binary()), pa.list_(pa.int64())
     schema = pa.schema(
         [("part", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", longs), ("lengths", longs)]
@@ -136,6 +137,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     ["part", "doc_id", "start", "n_tokens", "ids"],
                 )
 
+    ship_code()
     files = spark.read.schema(_SEGMENT).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
