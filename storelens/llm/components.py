@@ -9,7 +9,9 @@ from storelens.llm.tables import saved
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """Smallest node reachable from each linked node: `id`, `component`. `links` has columns a and b.
+    """`id` and `component`, the smallest node that it reaches, of every node that reaches a smaller one.
+
+    `links` has columns a and b.
 
     Each step hangs a node's larger neighbours, then its smaller ones, under the smallest of them.
     Links only ever shrink to stars, and the steps grow with the logarithm of the longest chain.
