@@ -43,10 +43,10 @@ SAMPLE_ONE_IN = 16
 MAX_COMMON = 1 << 17
 #: Lists with more ungrouped members than this are compared with pivots first.
 LONG_LIST = 64
-PIVOTS = 8
+PIVOTS = 2
 PIVOT_ROUNDS = 3
-#: Bits of the filter that keeps unneeded documents from being shuffled (1 MB).
-FILTER_BITS = 1 << 23
+#: Bits of the filter that keeps unneeded rows from being shuffled (4 MB, whatever the input).
+FILTER_BITS = 1 << 25
 
 
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
@@ -154,6 +154,20 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
+def _likely_in(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """Rows whose `column` is among the values of the one-column table `members`, and some others.
+
+    A join must follow. This only spares it most other rows, by a bitmap that is sent to all tasks.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    marked = members.select(F.pmod(F.xxhash64(members.columns[0]), F.lit(FILTER_BITS)).alias("_place"))
+    bitmap = marked.groupBy(F.expr("_place div 64").alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    placed = rows.withColumn("_place", place).withColumn("_word", F.expr("_place div 64"))
+    found = placed.join(F.broadcast(bitmap), "_word").where(F.col("_bits").bitwiseAND(bit) != 0)  # at most FILTER_BITS / 64 rows
+    return found.select(*rows.columns)
+
+
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Shingle sets of the documents in `ids`, and of a few others."""
 
@@ -162,17 +176,8 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
 
-    def bit(column: str):
-        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-
-    one = F.expr("shiftleft(1L, cast(bit % 64 as int))")
-    bits = ids.select(bit("id").alias("bit")).groupBy((F.col("bit") / 64).cast("int").alias("word")).agg(
-        F.bit_or(one).alias("bits")
-    )
-    wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    wanted = wanted.withColumn("bit", bit("doc_id")).withColumn("word", (F.col("bit") / 64).cast("int"))
-    wanted = wanted.join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(one) != 0)  # at most FILTER_BITS / 64 rows
-    return wanted.select("doc_id", "text").mapInArrow(describe, "id long, shingles binary")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return _likely_in(rows, "doc_id", ids).mapInArrow(describe, "id long, shingles binary")
 
 
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -230,8 +235,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.any_value("size").alias("size"), F.any_value("keys").alias("keys")
     )
     listed = classes.where("id is not null").select("id", "size", F.explode("keys").alias("key"))
-    repeated = listed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    lists = saved(listed.join(repeated, "key"), "shingle-lists")
+    repeated = saved(listed.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    lists = saved(_likely_in(listed, "key", repeated).join(repeated, "key"), "shingle-lists")
     links: DataFrame | None = None
     groups: DataFrame | None = None
 
