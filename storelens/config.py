@@ -44,10 +44,6 @@ class PipelineConfig:
         revenue_tolerance: allowed gap between gold and silver revenue.
         calendar_start / calendar_days: the trading calendar of the grid.
         table_format: storage format of layer tables.
-        broadcast_max_rows: a dimension is broadcast only when it has at most
-            this many rows (checked with a bounded count before the join).
-        hot_key_fraction: share of fact rows above which a join key is treated
-            as hot and joined through a broadcast of its few dimension rows.
     """
 
     open_hour: int = 10
@@ -58,8 +54,6 @@ class PipelineConfig:
     calendar_start: dt.date = dt.date(2026, 3, 2)
     calendar_days: int = 90
     table_format: str = "parquet"
-    broadcast_max_rows: int = 2_000_000
-    hot_key_fraction: float = 0.01
     reject_unknown_store: str = "unknown_store"
     reject_outside_hours: str = "outside_trading_hours"
     quarantine_reason: str = "unparseable_footfall"
@@ -94,8 +88,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Durable intermediate tables and streaming progress go here, never to a
-    machine-local temporary folder.  Only when the session names no such
-    folder (a local test session) is a fresh one created under /tmp.
+    machine-local temporary folder.  Only a local session that names no such
+    folder gets a fresh one under /tmp.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -104,6 +98,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="storelens-")

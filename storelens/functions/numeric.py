@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Decimal used to carry money through sums: 28 integer and 10 fractional digits.
-MONEY = DecimalType(38, 10)
+# Decimal used to carry money into sums; a sum has 10 more integer digits.
+MONEY = DecimalType(28, 10)
 # Decimal used to settle floating noise of ratios before their final rounding.
 SETTLE = DecimalType(38, 12)
 
@@ -24,13 +24,17 @@ def _col(c: Column | str) -> Column:
 
 
 def as_money(c: Column | str) -> Column:
-    """A double amount as an exact decimal (its shortest decimal text)."""
-    return _col(c).cast(MONEY)
+    """A double amount as an exact decimal (its shortest decimal text); NULL from 10**18 on."""
+    return _col(c).try_cast(MONEY)
 
 
 def money_sum(c: Column | str) -> Column:
-    """Exact sum of a double amount column, as a decimal; NULL if all NULL."""
-    return F.sum(as_money(c))
+    """Sum of a double amount column, as a double; NULL if all NULL.
+
+    The sum is exact, but for groups that hold an amount too large for a decimal. Those are summed as doubles.
+    """
+    too_large = _col(c).isNotNull() & as_money(c).isNull()
+    return F.when(F.count_if(too_large) > 0, F.sum(_col(c).cast("double"))).otherwise(F.sum(as_money(c)).cast("double"))
 
 
 def round_half_up(c: Column | str, places: int) -> Column:
@@ -40,7 +44,7 @@ def round_half_up(c: Column | str, places: int) -> Column:
 
 
 def money_round(c: Column | str, places: int = 2) -> Column:
-    """Round an exact decimal sum half up and publish it as a double."""
+    """Round a sum of money half up and publish it as a double."""
     return F.round(_col(c), places).cast("double")
 
 

@@ -1,102 +1,20 @@
-"""Fact-to-dimension lookups that stay fast when the dimension or a key is big.
-
-A dimension is broadcast only after a bounded count proves it small
-(``dim.limit(n + 1).count()`` reads at most n + 1 rows).  Beyond that bound the
-join is a shuffle join, and keys that carry a large share of the fact rows --
-a flagship store may hold a third of all bills -- are split off: their few
-dimension rows are broadcast to the tasks that read those facts, so no single
-reducer receives the hot key.  Fact rows with a NULL key can never match and
-skip the join altogether.
-"""
+"""Fact-to-dimension lookups."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (bounded check)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
 
 
-def _null_dim_columns(facts: DataFrame, dim: DataFrame, keys: Sequence[str]) -> DataFrame:
-    extra = [f for f in dim.schema.fields if f.name not in keys]
-    return facts.select(
-        *[F.col(c) for c in facts.columns],
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra],
-    )
+def lookup_join(facts: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Equi-join facts to a dimension (``left`` or ``inner``).
 
-
-def hot_keys(facts: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame | None:
-    """Keys holding at least ``fraction`` of the fact rows, as a small DataFrame.
-
-    At most ``1 / fraction`` keys can qualify, so the result is bounded and is
-    materialised on the driver; ``None`` when no key is hot.
-    """
-    total = facts.count()
-    if total == 0:
-        return None
-    threshold = max(1, math.ceil(total * fraction))
-    limit = int(math.floor(1 / fraction)) + 1
-    rows = (
-        facts.groupBy(*keys)
-        .count()
-        .where(F.col("count") >= threshold)
-        .select(*keys)
-        .limit(limit)
-        .collect()
-    )
-    if not rows:
-        return None
-    spark = facts.sparkSession
-    schema = facts.select(*keys).schema
-    return spark.createDataFrame([tuple(r) for r in rows], schema)
-
-
-def lookup_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = 1_000_000,
-    hot_fraction: float = 0.01,
-) -> DataFrame:
-    """Equi-join facts to a dimension (``left`` or ``inner``), sized safely.
-
-    Output columns are the fact columns followed by the dimension's non-key
-    columns; NULL keys never match.
+    Output columns are the fact columns followed by the dimension's non-key columns; NULL keys never
+    match.  Spark broadcasts the dimension if its size in bytes allows.  Otherwise it shuffles both sides
+    and splits the partitions of hot keys at run time.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports left and inner joins")
-    keys = list(keys)
-    dim_cols = [c for c in dim.columns if c not in keys]
-    out_cols = facts.columns + dim_cols
-    if fits_broadcast(dim, max_broadcast_rows):
-        return facts.join(F.broadcast(dim), keys, how).select(*out_cols)
-
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    keyed = facts.where(~null_key)
-    parts = []
-    if how == "left":
-        parts.append(_null_dim_columns(facts.where(null_key), dim, keys))
-
-    hot = hot_keys(keyed, keys, hot_fraction)
-    if hot is None:
-        parts.append(keyed.join(dim, keys, how).select(*out_cols))
-    else:
-        hot_b = F.broadcast(hot)
-        hot_dim = dim.join(hot_b, keys, "left_semi")
-        parts.append(
-            keyed.join(hot_b, keys, "left_semi").join(F.broadcast(hot_dim), keys, how).select(*out_cols)
-        )
-        parts.append(keyed.join(hot_b, keys, "left_anti").join(dim, keys, how).select(*out_cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    added = [c for c in dim.columns if c not in keys]
+    return facts.join(dim, list(keys), how).select(*facts.columns, *added)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import iso_day_of_week
@@ -122,7 +122,7 @@ def store_profiles(gold: DataFrame, hours: Sequence[int]) -> DataFrame:
     )
 
 
-def traffic_clusters(gold: DataFrame, hours: Sequence[int], k: int = 4, seed: int = 1537) -> DataFrame:
+def traffic_clusters(gold: DataFrame, hours: Sequence[int], k: int = 4, seed: int = 7) -> DataFrame:
     """Group stores by hourly and weekly traffic shape and conversion.
 
     Features are standardised footfall shares by hour and weekday plus the
@@ -222,53 +222,51 @@ def footfall_imputation(gold: DataFrame, stores: DataFrame, hours: Sequence[int]
 # ------------------------------------------------------------ forecast
 
 
-def daily_bills_forecast(silver_bills: DataFrame, horizon: int = 14, weeks: int = 4) -> DataFrame:
+def daily_bills_forecast(silver_bills: DataFrame, horizon: int = 14, half_life_weeks: float = 4.0) -> DataFrame:
     """Each store's daily bills and revenue for the ``horizon`` days after the
-    last bill date, from its history.
+    last bill date, from its whole history.
 
-    Seasonal average: a day is forecast as the mean of the same ISO weekday
-    over the store's last ``weeks`` weeks of history (days without bills count
-    as 0), falling back to the store's mean over all weekdays in that span.
+    A day is forecast as the mean of the same ISO weekday since the store's
+    first bill. Days without bills count as 0, and a week weighs half as much
+    as the one ``half_life_weeks`` later. A store's other weekdays stand in for
+    one that it hasn't seen yet. A bill can't be from after it landed, so
+    later dates are taken for typing errors and left out.
     """
+    landed = F.to_date("received_at") if "received_at" in silver_bills.columns else F.lit(None).cast("date")
+    day = F.to_date("bill_ts")
+    dated = silver_bills.where(day.isNotNull() & F.coalesce(day <= landed, F.lit(True)))
     daily = (
-        silver_bills.where(F.col("bill_ts").isNotNull())
-        .groupBy("store_id", F.to_date("bill_ts").alias("day"))
+        dated.groupBy("store_id", day.alias("day"))
         .agg(F.count("bill_id").alias("bills"), money_sum("bill_amount").alias("revenue"))
+        .checkpoint()
     )
-    last = daily.agg(F.max("day").alias("hi")).first()["hi"]
-    if last is None:
-        return daily.select(
-            "store_id",
-            F.col("day").alias("forecast_date"),
-            F.lit(None).cast("int").alias("day_of_week"),
-            F.lit(None).cast("double").alias("bills_forecast"),
-            F.lit(None).cast("double").alias("revenue_forecast"),
-        ).limit(0)
-    span = weeks * 7
-    first = last - dt.timedelta(days=span - 1)
-    stores = daily.select("store_id").distinct()
-    history = (
-        dense_grid(stores, first, span, [0], "_i")
-        .select("store_id", F.col("trade_date").alias("day"))
-        .join(daily, ["store_id", "day"], "left")
-        .fillna({"bills": 0})
-        .withColumn("revenue", F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,10)")))
-        .withColumn("_dow", iso_day_of_week("day"))
+    last = daily.agg(F.max("day")).first()[0] or dt.date.min
+    decay = 0.5 ** (1 / half_life_weeks)
+    weight = F.pow(F.lit(decay), F.floor(F.datediff(F.lit(last), "day") / 7))
+    sums = daily.groupBy("store_id", iso_day_of_week("day").alias("_dow")).agg(
+        F.sum(weight * F.col("bills")).alias("_b"), F.sum(weight * F.coalesce("revenue", F.lit(0.0))).alias("_r")
     )
-    by_dow = history.groupBy("store_id", "_dow").agg(
-        F.avg("bills").alias("_b"), F.avg("revenue").alias("_r")
+    stores = daily.groupBy("store_id").agg(F.min("day").alias("_first"))
+    future = (
+        dense_grid(stores.select("store_id"), last + dt.timedelta(days=1), horizon, [0], "_i")
+        .select("store_id", F.col("trade_date").alias("forecast_date"))
+        .withColumn("_dow", iso_day_of_week("forecast_date"))
+        .join(stores, "store_id")
+        .join(sums, ["store_id", "_dow"], "left")
     )
-    overall = history.groupBy("store_id").agg(F.avg("bills").alias("_b0"), F.avg("revenue").alias("_r0"))
-    future = dense_grid(stores, last + dt.timedelta(days=1), horizon, [0], "_i").select(
-        "store_id", F.col("trade_date").alias("forecast_date")
-    ).withColumn("_dow", iso_day_of_week("forecast_date"))
-    out = future.join(by_dow, ["store_id", "_dow"], "left").join(overall, "store_id", "left")
-    return out.select(
+    # The weekday occurred in every week back to the first bill; the weights of those weeks add up to this.
+    latest = F.date_sub(F.lit(last), F.pmod(F.datediff(F.lit(last), "forecast_date"), F.lit(7)).cast("int"))
+    weeks = F.floor(F.datediff(latest, "_first") / 7) + 1
+    total = F.when(weeks > 0, (1 - F.pow(F.lit(decay), weeks)) / (1 - decay))
+    own_bills = F.coalesce("_b", F.lit(0.0)) / total
+    own_revenue = F.coalesce("_r", F.lit(0.0)) / total
+    store = Window.partitionBy("store_id")
+    return future.select(
         "store_id",
         "forecast_date",
         F.col("_dow").alias("day_of_week"),
-        round_half_up(F.coalesce(F.col("_b"), F.col("_b0")), 2).alias("bills_forecast"),
-        money_round(F.coalesce(F.col("_r"), F.col("_r0"))).alias("revenue_forecast"),
+        round_half_up(F.coalesce(own_bills, F.avg(own_bills).over(store)), 2).alias("bills_forecast"),
+        money_round(F.coalesce(own_revenue, F.avg(own_revenue).over(store))).alias("revenue_forecast"),
     )
 
 
@@ -306,7 +304,7 @@ def anomalous_readings(raw_footfall: DataFrame, offline: str = "OFFLINE", fault_
     mad = dev.groupBy(*grp).agg(F.percentile_approx("_absdev", 0.5, 10000).alias("_mad"))
     stats = med.join(mad, grp)
     scored = judged.join(stats, grp, "left")
-    z = (F.col("_count") - F.col("_median")) / (F.lit(MAD_TO_SIGMA) * F.col("_mad"))
+    z = F.try_divide(F.col("_count") - F.col("_median"), F.lit(MAD_TO_SIGMA) * F.col("_mad"))
     enough = (F.col("_n") >= 5) & (F.col("_mad") > 0)
     raw = F.col("footfall_raw")
     reason = (

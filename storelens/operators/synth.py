@@ -17,6 +17,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.config import shared_dir
 from storelens.functions.seeded import seeded_lognormal, seeded_uniform, sequence_lognormal, sequence_uniform
 
 CALENDAR_START = dt.date(2026, 3, 2)
@@ -46,8 +47,10 @@ def ordinal_index(df: DataFrame, order_by: str, out: str = "index") -> DataFrame
     holds all rows.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     order = F.col(order_by).asc_nulls_first()
-    sorted_df = df.orderBy(order).withColumn("_pid", F.spark_partition_id())
+    # Sorted once: a second sort may cut its partitions elsewhere.
+    sorted_df = df.orderBy(order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = sorted_df.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(order)) - 1)
     sizes = sorted(
         (r["_pid"], r["_n"]) for r in sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect()

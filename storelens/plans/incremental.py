@@ -1,25 +1,16 @@
-"""Keeping silver bills and gold current as landing groups arrive.
+"""Keeping silver bills and gold current as feeds land.
 
-Landing groups (one per UTC landing day) are applied in order.  Each step
-touches only what the group can change:
+Each run takes whatever landed since the last finished run, in one pass, and adds one folder to
+each table. No folder is changed afterwards:
 
-* Silver bills are a state table of the newest copy of every bill id,
-  accepted or rejected, partitioned by a hash bucket of the id.  A group is
-  typed, deduplicated and classified on its own, then merged into just the
-  buckets its ids fall in: the newer copy wins (ties to the smaller
-  fingerprint), a newer rejected copy removes the stored bill, and the merged
-  buckets replace their old folders (dynamic partition overwrite).  Rows
-  that did not change keep their ``_ingested_at``, so reapplying a group
-  changes nothing.
-* Rejects of a group are written to that group's folder, replacing it.
-* Silver footfall gets the group's readings in the group's folder.
-* Gold is partitioned by trade date; only the dates of store-hours touched by
-  new readings or changed bills are recomputed and replaced.
+* `bill_versions` gets the newest new copy of each bill id, accepted or rejected. Silver bills are
+  the newest version of each id over all runs.
+* `footfall` gets the new readings.
+* `store_hour` gets gold rows of the store-hours that new rows touch, or that a replaced bill version
+  was in. A store-hour's current rows are those of its latest run.
 
-Bronze is landed once, partitioned by landing date, so each group reads its
-own partition only.  Applied groups are recorded in a progress table, so a
-restarted run skips them.  Merged state is checkpointed to the shared folder before it replaces
-the folders it was read from.
+A run counts once it is recorded in the progress table. A stopped run is therefore invisible, and the
+next one writes the same folders again.
 """
 
 from __future__ import annotations
@@ -29,8 +20,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from storelens.config import DEFAULT_CONFIG, GOLD_COLUMNS, PipelineConfig, prepare_session, shared_dir
+from storelens.config import DEFAULT_CONFIG, GOLD_COLUMNS, PipelineConfig, prepare_session
 from storelens.operators.dedup import pick_per_key
 from storelens.plans import stages
 from storelens.plans.publish import GOLD_SCHEMA
@@ -40,251 +32,113 @@ from storelens.sources.layers import Lake, path_exists
 log = logging.getLogger(__name__)
 
 SILVER_BILL_COLUMNS = list(stages.BILL_OUT) + ["received_at", "_source_file", "_ingested_at", "_row_hash"]
+STORE_HOUR = ["store_id", "trade_date", "hour"]
+PROGRESS = "run INT, bills_until TIMESTAMP, footfall_until TIMESTAMP"
 
 
-class IncrementalStoreHour:
-    """Silver bills, silver footfall and gold maintained group by group."""
+def _matching(rows: DataFrame, keys: DataFrame, names: list[str]) -> DataFrame:
+    """Rows whose `names` equal a row of `keys`, NULL matching NULL."""
+    renamed = keys.select(*[F.col(n).alias(f"_{n}") for n in names]).distinct()
+    same = F.lit(True)
+    for n in names:
+        same = same & F.col(n).eqNullSafe(F.col(f"_{n}"))
+    return rows.join(renamed, same, "left_semi")
+
+
+class StoreHourUpkeep:
+    """Silver bills and, with `with_gold`, gold of one folder of feeds, kept under `root`."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        stores: DataFrame,
-        cfg: PipelineConfig = DEFAULT_CONFIG,
-        buckets: int = 64,
+        self, spark: SparkSession, feeds_dir: str, root: str, with_gold: bool = True, cfg: PipelineConfig = DEFAULT_CONFIG
     ):
         self.spark = prepare_session(spark)
-        self.lake = Lake(root, cfg.table_format)
-        self.stores = stores
+        self.feeds_dir = feeds_dir
+        self.with_gold = with_gold
         self.cfg = cfg
-        self.buckets = buckets
-        self.fmt = cfg.table_format
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/storelens-checkpoints")
-
-    # ------------------------------------------------------------ paths
-
-    @property
-    def state_path(self) -> str:
-        return self.lake.path("silver", "bill_versions")
-
-    @property
-    def rejects_path(self) -> str:
-        return self.lake.path("silver", "bill_rejects_by_landing")
-
-    @property
-    def footfall_path(self) -> str:
-        return self.lake.path("silver", "footfall_by_landing")
-
-    @property
-    def gold_path(self) -> str:
-        return self.lake.path("gold", "store_hour_by_date")
-
-    @property
-    def progress_path(self) -> str:
-        return self.lake.path("_runs", "applied_groups")
-
-    def _read(self, path: str, schema=None) -> DataFrame | None:
-        if not path_exists(self.spark, path):
-            return None
-        reader = self.spark.read.format(self.fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(path)
-
-    def applied(self) -> set[dt.date]:
-        df = self._read(self.progress_path)
-        return set() if df is None else {r["landing_date"] for r in df.collect()}
-
-    # ------------------------------------------------------------ public views
-
-    def silver_bills(self) -> DataFrame:
-        state = self._read(self.state_path)
-        return state.where(F.col("reject_reason").isNull()).select(*SILVER_BILL_COLUMNS)
+        self.lake = Lake(root, cfg.table_format)
+        self.stores = stages.ingest_bronze(read_feed(spark, feeds_dir, "stores", True), "stores")
+        self.bills = self._bronze("bills")
+        self.footfall = self._bronze("footfall")
+        self.version_schema = self._versions_of(self.bills).schema
+        self.footfall_schema = stages.clean_footfall(self.footfall, cfg).schema
+
+    def _bronze(self, feed: str) -> DataFrame:
+        return stages.ingest_bronze(read_feed(self.spark, self.feeds_dir, feed, True), feed)
+
+    def _versions_of(self, bronze_bills: DataFrame) -> DataFrame:
+        return stages.classify_bills(bronze_bills, self.stores, self.cfg).select(*SILVER_BILL_COLUMNS, "reject_reason")
+
+    def _path(self, table: str) -> str:
+        return self.lake.path("upkeep", table)
+
+    def _write(self, df: DataFrame, table: str, run: int) -> None:
+        df.write.mode("overwrite").format(self.lake.table_format).save(f"{self._path(table)}/run={run}")
+
+    def _read(self, table: str, schema: StructType, run: int) -> DataFrame:
+        """Rows of a table as of a run, with the run that wrote them."""
+        columns = StructType([*schema.fields, StructField("run", IntegerType())])
+        if not path_exists(self.spark, self._path(table)):
+            return self.spark.createDataFrame([], columns)
+        stored = self.spark.read.format(self.lake.table_format).schema(columns).load(self._path(table))
+        return stored.where(F.col("run") <= run)
+
+    def progress(self) -> tuple[int, dt.datetime | None, dt.datetime | None]:
+        """Last finished run (-1: none), and the landing times up to which it took bills and readings."""
+        if not path_exists(self.spark, self._path("progress")):
+            return -1, None, None
+        runs = self.spark.read.format(self.lake.table_format).schema(PROGRESS).load(self._path("progress"))
+        last = runs.agg(F.max("run"), F.max("bills_until"), F.max("footfall_until")).first()
+        return (-1 if last[0] is None else last[0]), last[1], last[2]
+
+    def _latest_versions(self, run: int) -> DataFrame:
+        versions = self._read("bill_versions", self.version_schema, run).drop("run")
+        return pick_per_key(versions, ["bill_id"], "received_at", ("_row_hash",))
+
+    def silver_bills(self, run: int | None = None) -> DataFrame:
+        """Accepted bills as of the last finished run."""
+        latest = self._latest_versions(self.progress()[0] if run is None else run)
+        return latest.where(F.col("reject_reason").isNull()).select(*SILVER_BILL_COLUMNS)
 
     def gold(self) -> DataFrame:
-        return self.spark.read.format(self.fmt).schema(GOLD_SCHEMA).load(self.gold_path).select(*GOLD_COLUMNS)
-
-    # ------------------------------------------------------------ steps
-
-    def _bucket(self, col: str = "bill_id"):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    def merge_bills(self, group: DataFrame, landing_date: dt.date, run_at: dt.datetime) -> DataFrame:
-        """Merge one landing group of bronze bills; returns the store-hours
-        (store, date, hour) whose bill totals may have changed."""
-        # Typed, deduplicated and classified once: the touched buckets, the
-        # merge and the group's rejects all read this materialised frame.
-        classified = stages.classify_bills(group, self.stores, self.cfg).checkpoint(eager=True)
-        winners = classified.select(*SILVER_BILL_COLUMNS, "reject_reason").withColumn("_bucket", self._bucket())
-        touched_buckets = [r["_bucket"] for r in winners.select("_bucket").distinct().collect()]
-        state = self._read(self.state_path)
-        stamp = F.lit(run_at).cast("timestamp")
-        if state is None:
-            best = winners.withColumn("_new", F.lit(True))
-            old = None
-        else:
-            old = state.where(F.col("_bucket").isin(touched_buckets))
-            both = old.withColumn("_new", F.lit(False)).unionByName(winners.withColumn("_new", F.lit(True)))
-            # A group copy equal to the stored one (same landing time and
-            # fingerprint) loses the tie-break on _new, so the stored row and
-            # its _ingested_at stay.
-            best = pick_per_key(both, ["bill_id"], "received_at", ("_row_hash", "_new"))
-        # Materialise the merge and the touched store-hours before the old
-        # bucket folders are replaced.
-        best = best.checkpoint(eager=True)
-        changed = best.where(F.col("_new"))
-        keys = changed.select("store_id", F.to_date("bill_ts").alias("trade_date"), F.hour("bill_ts").alias("hour"))
-        if old is not None:
-            # NULL ids form one group too, so their stored row is replaced by
-            # a newer NULL-id copy: match ids null-safely.
-            new_ids = changed.select(F.col("bill_id").alias("_new_id"))
-            replaced = old.join(new_ids, old["bill_id"].eqNullSafe(new_ids["_new_id"]), "left_semi").select(
-                "store_id", F.to_date("bill_ts").alias("trade_date"), F.hour("bill_ts").alias("hour")
-            )
-            keys = keys.unionByName(replaced)
-        keys = keys.distinct().checkpoint(eager=True)
-        merged = best.withColumn(
-            "_ingested_at", F.when(F.col("_new"), stamp).otherwise(F.col("_ingested_at"))
-        ).select(*SILVER_BILL_COLUMNS, "reject_reason", "_bucket")
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .format(self.fmt)
-            .partitionBy("_bucket")
-            .save(self.state_path)
-        )
-        rejects = classified.where(F.col("reject_reason").isNotNull()).select(
-            *SILVER_BILL_COLUMNS, "bill_hour", "city", "format", "reject_reason"
-        )
-        (
-            rejects.withColumn("landing_date", F.lit(landing_date))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .format(self.fmt)
-            .partitionBy("landing_date")
-            .save(self.rejects_path)
-        )
-        return keys
-
-    def add_footfall(self, group: DataFrame, landing_date: dt.date) -> DataFrame:
-        """Store one landing group of silver footfall; returns its store-hours."""
-        silver = stages.clean_footfall(group, self.cfg)
-        (
-            silver.withColumn("landing_date", F.lit(landing_date))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .format(self.fmt)
-            .partitionBy("landing_date")
-            .save(self.footfall_path)
-        )
-        return silver.select("store_id", "trade_date", "hour").distinct()
-
-    def refresh_gold(self, touched: DataFrame) -> int:
-        """Recompute gold for the trade dates of the touched store-hours."""
-        dates = [r["trade_date"] for r in touched.select("trade_date").distinct().collect()]
-        if not dates:
-            return 0
-        real = [d for d in dates if d is not None]
-        in_dates = F.col("trade_date").isin(real) if real else F.lit(False)
-        if None in dates:
-            in_dates = in_dates | F.col("trade_date").isNull()
-        footfall = self._read(self.footfall_path).drop("landing_date").where(in_dates)
-        bill_dates = F.to_date("bill_ts")
-        bill_filter = bill_dates.isin(real) if real else F.lit(False)
-        if None in dates:
-            bill_filter = bill_filter | F.col("bill_ts").isNull()
-        bills = self.silver_bills().where(bill_filter)
-        # Gold reads silver footfall and the bill state and replaces only its
-        # own date folders, so it is written straight from the plan.
-        fresh = stages.build_store_hour(footfall, bills, self.stores, self.cfg)
-        (
-            fresh.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .format(self.fmt)
-            .partitionBy("trade_date")
-            .save(self.gold_path)
-        )
-        return len(dates)
-
-    def _record(self, landing_date: dt.date) -> None:
-        row = self.spark.createDataFrame([(landing_date,)], "landing_date DATE")
-        row.write.mode("append").format(self.fmt).save(self.progress_path)
-
-    def apply_group(
-        self,
-        landing_date: dt.date,
-        footfall: DataFrame | None,
-        bills: DataFrame | None,
-        update_gold: bool = True,
-    ) -> None:
-        """Apply one landing group of bronze footfall and bronze bills."""
-        run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        touched = []
-        if bills is not None:
-            touched.append(self.merge_bills(bills, landing_date, run_at))
-        if footfall is not None and update_gold:
-            touched.append(self.add_footfall(footfall, landing_date))
-        if update_gold and touched:
-            keys = touched[0]
-            for t in touched[1:]:
-                keys = keys.unionByName(t)
-            self.refresh_gold(keys)
-        self._record(landing_date)
-        log.info("applied landing group %s", landing_date)
-
-
-def land_bronze_by_day(spark: SparkSession, bronze: DataFrame, path: str, fmt: str) -> DataFrame:
-    """Bronze rows stored once, partitioned by UTC landing date.
-
-    Each landing group then reads only its own partition (partition pruning)
-    instead of rescanning, fingerprinting and filtering the whole feed.  A
-    completed write is kept, so a restarted run reuses the same bronze rows
-    and their lineage.
-    """
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        (
-            bronze.withColumn("landing_date", F.to_date("received_at"))
-            .write.mode("overwrite")
-            .format(fmt)
-            .partitionBy("landing_date")
-            .save(path)
-        )
-    return spark.read.format(fmt).load(path)
-
-
-def run_landing_groups(
-    spark: SparkSession,
-    feeds_dir: str,
-    root: str,
-    with_gold: bool,
-    cfg: PipelineConfig = DEFAULT_CONFIG,
-) -> IncrementalStoreHour:
-    """Apply every landing day of the feeds in order, skipping days already
-    applied by an earlier (interrupted) run."""
-    prepare_session(spark)
-    stores = stages.ingest_bronze(read_feed(spark, feeds_dir, "stores", True), "stores")
-    inc = IncrementalStoreHour(spark, root, stores, cfg)
-    lake = inc.lake
-    feeds = ["bills", "footfall"] if with_gold else ["bills"]
-    landed = {
-        feed: land_bronze_by_day(
-            spark,
-            stages.ingest_bronze(read_feed(spark, feeds_dir, feed, True), feed),
-            lake.path("bronze", f"{feed}_by_landing"),
-            cfg.table_format,
-        )
-        for feed in feeds
-    }
-    days: set[dt.date] = set()
-    for df in landed.values():
-        days |= {r["landing_date"] for r in df.select("landing_date").distinct().collect()}
-    done = inc.applied()
-    for day in sorted(d for d in days if d is not None):
-        if day in done:
-            continue
-        group = {
-            feed: df.where(F.col("landing_date") == F.lit(day)).drop("landing_date") for feed, df in landed.items()
-        }
-        inc.apply_group(day, group.get("footfall"), group["bills"], update_gold=with_gold)
-    return inc
+        """Gold as of the last finished run."""
+        rows = self._read("store_hour", GOLD_SCHEMA, self.progress()[0])
+        latest = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in STORE_HOUR]).agg(F.max("run").alias("_run"))
+        same = F.col("run") == F.col("_run")
+        for k in STORE_HOUR:
+            same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+        return rows.join(latest, same, "left_semi").select(*GOLD_COLUMNS)
+
+    def _landed(self, bronze: DataFrame, since: dt.datetime | None) -> tuple[DataFrame, dt.datetime | None]:
+        """Rows that landed after `since`, and the time of the last one."""
+        until = bronze.agg(F.max("received_at")).first()[0]
+        new = bronze if since is None else bronze.where(F.col("received_at") > F.lit(since))
+        return new if until is None else new.where(F.coalesce(F.col("received_at") <= F.lit(until), F.lit(True))), until
+
+    def apply_new_landings(self) -> bool:
+        """Take in everything that landed since the last finished run; False if nothing did."""
+        finished, bills_since, footfall_since = self.progress()
+        bills, bills_until = self._landed(self.bills, bills_since)
+        footfall, footfall_until = self._landed(self.footfall, footfall_since)
+        if finished >= 0 and (bills_until, footfall_until) == (bills_since, footfall_since):
+            return False
+        run = finished + 1
+        self._write(self._versions_of(bills), "bill_versions", run)
+        if self.with_gold:
+            self._write(stages.clean_footfall(footfall, self.cfg), "footfall", run)
+            self._write(self._touched_gold(run), "store_hour", run)
+        done = self.spark.createDataFrame([(run, bills_until, footfall_until)], PROGRESS)
+        done.write.mode("append").format(self.lake.table_format).save(self._path("progress"))
+        log.info("run %s took in landings up to %s and %s", run, bills_until, footfall_until)
+        return True
+
+    def _touched_gold(self, run: int) -> DataFrame:
+        versions = self._read("bill_versions", self.version_schema, run)
+        readings = self._read("footfall", self.footfall_schema, run)
+        bills = self.silver_bills(run)
+        if run == 0:
+            return stages.build_store_hour(readings.drop("run"), bills, self.stores, self.cfg)
+        of_bill = [F.to_date("bill_ts").alias("trade_date"), F.hour("bill_ts").alias("hour")]
+        changed = _matching(versions, versions.where(F.col("run") == run), ["bill_id"]).select("store_id", *of_bill)
+        touched = changed.unionByName(readings.where(F.col("run") == run).select(*STORE_HOUR)).distinct()
+        bills = _matching(bills.select("*", *of_bill), touched, STORE_HOUR).drop("trade_date", "hour")
+        return stages.build_store_hour(_matching(readings.drop("run"), touched, STORE_HOUR), bills, self.stores, self.cfg)

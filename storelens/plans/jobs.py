@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from storelens.config import job_root, new_run_id
 from storelens.operators import analytics, modeling, profiling, quality, synth
+from storelens.plans.incremental import StoreHourUpkeep
 from storelens.plans.pipeline import FeedPipeline
 from storelens.plans.publish import GOLD_SCHEMA, StoreHourLake, backfill_dates, publish_by_date, read_by_date
 from storelens.plans.stages import build_store_hour as build_gold_frame
@@ -457,7 +458,7 @@ def orphan_bill_hours(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ synthetic load
 
-SYNTH_SEED = 1537
+SYNTH_SEED = 7
 
 
 def _synth_grid(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -559,17 +560,17 @@ def anomalous_footfall_readings(spark: SparkSession, feeds_dir: str) -> DataFram
 # ------------------------------------------------------------ incremental upkeep
 
 
-def upsert_silver_bills(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Silver bills maintained by merging each landing day's bills on bill_id."""
-    from storelens.plans.incremental import run_landing_groups
+def _upkeep(spark: SparkSession, feeds_dir: str, job: str, with_gold: bool) -> StoreHourUpkeep:
+    upkeep = StoreHourUpkeep(spark, feeds_dir, job_root(spark, job, feeds_dir), with_gold)
+    upkeep.apply_new_landings()
+    return upkeep
+
 
-    root = job_root(spark, "upsert_silver_bills", feeds_dir) + "/" + new_run_id()
-    return run_landing_groups(spark, feeds_dir, root, with_gold=False).silver_bills()
+def upsert_silver_bills(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Silver bills after merging what landed since the last run on bill_id, newest copy winning."""
+    return _upkeep(spark, feeds_dir, "upsert_silver_bills", with_gold=False).silver_bills()
 
 
 def store_hour_incremental(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Gold kept current landing day by landing day, rewriting touched dates only."""
-    from storelens.plans.incremental import run_landing_groups
-
-    root = job_root(spark, "store_hour_incremental", feeds_dir) + "/" + new_run_id()
-    return run_landing_groups(spark, feeds_dir, root, with_gold=True).gold()
+    """Gold after recomputing the store-hours touched by what landed since the last run."""
+    return _upkeep(spark, feeds_dir, "store_hour_incremental", with_gold=True).gold()

@@ -142,8 +142,6 @@ def classify_bills(
         stores.select("store_id", "city", "format"),
         ["store_id"],
         "left",
-        cfg.broadcast_max_rows,
-        cfg.hot_key_fraction,
     )
     rules = [
         (cfg.reject_unknown_store, F.col("city").isNull()),
@@ -221,8 +219,6 @@ def build_store_hour(
         stores.select("store_id", "city", "format"),
         ["store_id"],
         "left",
-        cfg.broadcast_max_rows,
-        cfg.hot_key_fraction,
     )
     sensor_ok = F.col("footfall").isNotNull() & (F.col("footfall") > 0)
     bills_col = F.coalesce(F.col("bills"), F.lit(0)).cast("long")

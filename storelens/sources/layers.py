@@ -101,14 +101,13 @@ def read_layer(spark: SparkSession, lake: Lake, layer: str, name: str) -> DataFr
 def export_sorted_csv(df: DataFrame, keys: Sequence[str], path: str, files: int = 1) -> None:
     """Export a table as headered CSV, sorted by ``keys`` (NULLs first).
 
-    With ``files=1`` the sort runs in parallel over range partitions and the
-    sorted partitions are then concatenated, in order, into a single file.  For
-    large exports pass ``files > 1``: each file holds one key range, sorted,
+    With ``files=1`` one task sorts all rows, spilling to disk, and writes the
+    single file that its readers ask for.  For large exports pass ``files > 1``: each file holds one key range, sorted,
     and the files are ordered by their part number.
     """
     order = [F.col(k).asc_nulls_first() for k in keys]
     if files <= 1:
-        out = df.orderBy(*order).coalesce(1)
+        out = df.coalesce(1).sortWithinPartitions(*order)
     else:
         out = df.repartitionByRange(files, *order).sortWithinPartitions(*order)
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

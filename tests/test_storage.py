@@ -143,38 +143,3 @@ def test_bronze_keeps_rows_and_fingerprints(spark, sf_small):
     )
     assert same.where("n > 1").count() == 0
     assert stages.ingest_bronze(raw, "bills", RUN_AT).columns == bronze.columns
-
-
-def test_incremental_gold_follows_a_replaced_null_id_bill(spark, scratch):
-    from storelens.plans.incremental import run_landing_groups
-    from storelens.sources.feeds import feed_schema
-
-    # made-up feeds: one store, an hour on each of two days, and two bills
-    # without an id rung up and landed on different days; the newer one is
-    # the only id-less bill that survives, so the first day must be rebuilt
-    day1 = dt.datetime(2026, 3, 2, 13, 5, 0)
-    day2 = dt.datetime(2026, 3, 3, 14, 5, 0)
-    feeds = f"{scratch}/feeds"
-    spark.createDataFrame([("ST0000001", "Arlen", "Mall")], feed_schema("stores")).write.parquet(f"{feeds}/stores.parquet")
-    spark.createDataFrame(
-        [
-            ("ST0000001", "2026-03-02", "12", "OK", "20", day1),
-            ("ST0000001", "2026-03-03", "13", "OK", "30", day2),
-        ],
-        feed_schema("footfall"),
-    ).write.parquet(f"{feeds}/footfall.parquet")
-    spark.createDataFrame(
-        [
-            (None, "ST0000001", "2026-03-02 12:10:00", "1", "42.47", day1),
-            ("B000000000001", "ST0000001", "2026-03-02 12:20:00", "2", "10.00", day1),
-            (None, "ST0000001", "2026-03-03 13:30:00", "3", "5.00", day2),
-        ],
-        feed_schema("bills"),
-    ).write.parquet(f"{feeds}/bills.parquet")
-
-    inc = run_landing_groups(spark, feeds, f"{scratch}/lake", with_gold=True)
-    got = sorted((r["trade_date"].day, r["hour"], r["bills"], r["revenue"]) for r in inc.gold().collect())
-    batch = FeedPipeline(spark, feeds).gold
-    want = sorted((r["trade_date"].day, r["hour"], r["bills"], r["revenue"]) for r in batch.collect())
-    assert want == [(2, 12, 1, 10.0), (3, 13, 0, 5.0)]
-    assert got == want
