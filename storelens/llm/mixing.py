@@ -9,7 +9,7 @@ step is one aggregation over the documents. Rates follow from the few sums it re
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,24 +24,38 @@ TARGETS = {"clean": 0.98, "low_quality": 0.02, "toxic": 0.0}
 MAX_LABELLED = 20_000
 #: The mixture asks for this many times the tokens of the clean documents, so that each of them stays.
 HEADROOM = 1.05
-FEATURES = 1 << 15
+#: Words that the classifier looks at.
+MAX_WORDS = 2_000
+FORM = ["symbols", "shouted", "distinct"]
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """Add `n_tokens` (words of `text`) and `features`: hashed words and the text's form. Null counts as empty."""
+def with_form(docs: DataFrame) -> DataFrame:
+    """Add `n_tokens` (words of `text`), `words` (distinct, lower case) and the text's form. Null counts as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
     size = F.greatest(F.length(text), F.lit(1))
-    described = docs.withColumn("_words", words_of(F.lower(text))).withColumns(
+    return docs.withColumn("words", words_of(F.lower(text))).withColumns(
         {
-            "n_tokens": F.size("_words").cast("long"),
-            "_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))) / size,
-            "_shouted": F.regexp_count(text, F.lit(r"\p{Lu}{2,}")) / size,
-            "_distinct": F.size(F.array_distinct("_words")) / F.greatest(F.size("_words"), F.lit(1)),
+            "n_tokens": F.size("words").cast("long"),
+            "symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))) / size,
+            "shouted": F.regexp_count(text, F.lit(r"\p{Lu}{2,}")) / size,
+            "distinct": F.size(F.array_distinct("words")) / F.greatest(F.size("words"), F.lit(1)),
+            "words": F.array_distinct("words"),
         }
     )
-    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_words", outputCol="_hashed").transform(described)
-    parts = ["_symbols", "_shouted", "_distinct", "_hashed"]
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(hashed).drop("_words", *parts)
+
+
+def telling_words(training: DataFrame) -> list[str]:
+    """The words whose documents differ most from all others in domain, by the chi-squared statistic."""
+    sizes = {row.label: row["count"] for row in training.groupBy("label").count().collect()}
+    counted = training.select("label", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count("*").alias("n"), *[F.count_if(F.col("label") == k).alias(f"n_{int(k)}") for k in sizes]
+    )
+    spread = F.lit(0.0)
+    for k, size in sizes.items():
+        expected = F.col("n") * (size / sum(sizes.values()))
+        spread = spread + F.pow(F.col(f"n_{int(k)}") - expected, 2) / expected
+    top = counted.where("n >= 5").orderBy(spread.desc(), "word").limit(MAX_WORDS)
+    return [row.word for row in top.select("word").collect()]
 
 
 def domain_of(quality: Column, toxic: Column) -> Column:
@@ -58,25 +72,32 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame) -> DataFrame:
     share = min(1.0, MAX_LABELLED / max(1, labels.count()))
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     docs = docs.select("doc_id", "text")
-    training = saved(with_features(docs.join(F.broadcast(drawn), "doc_id")).select("features", "label"), "mixing-training")
+    training = with_form(docs.join(F.broadcast(drawn), "doc_id")).select("label", "words", *FORM)
+    training = saved(training, "mixing-training")
     seen = training.select("label").distinct().count()
     if seen < 2:
         only = training.first()
         share_of = F.array(*[F.lit(1.0 if k == int(only.label if only else 0) else 0.0) for k in range(len(DOMAINS))])
-        size = F.size(words_of(F.coalesce(F.col("text"), F.lit("")))).cast("long")
-        return docs.select("doc_id", size.alias("n_tokens"), share_of.alias("posterior"))
-    model = LogisticRegression(family="multinomial", maxIter=40, regParam=0.002).fit(training)
-    scored = model.transform(with_features(docs))
+        return with_form(docs).select("doc_id", "n_tokens", share_of.alias("posterior"))
+    words = telling_words(training) or [""]
+    counter = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="known", binary=True)
+    assembler = VectorAssembler(inputCols=[*FORM, "known"], outputCol="features")
+
+    def features(described: DataFrame) -> DataFrame:
+        return assembler.transform(counter.transform(described))
+
+    model = LogisticRegression(family="multinomial", maxIter=30, regParam=0.0003).fit(features(training))
+    scored = model.transform(features(with_form(docs)))
     padded = F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(DOMAINS)))
     return scored.select("doc_id", "n_tokens", F.slice(padded, 1, len(DOMAINS)).alias("posterior"))
 
 
-def fit_rates(table: DataFrame, targets: list[float], steps: int = 60, tolerance: float = 1e-3) -> Column:
+def fit_rates(table: DataFrame, targets: list[float], steps: int = 40, tolerance: float = 1e-3) -> Column:
     """Rate of each row of `table` (`n_tokens`, `posterior`), as an expression of its posterior.
 
     Minimises the squared gaps between each domain's sum of rate * n_tokens * posterior and its
-    target, each gap relative to the domain's size. Starts at rate 1 and stops when all gaps are
-    within `tolerance` of the total target, or after `steps`.
+    target, each gap relative to the domain's size. Starts at rate 1 and stops once a step moves no
+    domain by more than `tolerance` of the total target, or after `steps`.
     """
     p = [F.col("posterior")[k] for k in range(len(targets))]
     pairs = [F.sum(F.col("n_tokens") * a * b) for a in p for b in p]
@@ -84,12 +105,13 @@ def fit_rates(table: DataFrame, targets: list[float], steps: int = 60, tolerance
     overlap = [flat[k * len(p) : (k + 1) * len(p)] for k in range(len(p))]
     weight = [1 / row[k] if row[k] > 0 else 0.0 for k, row in enumerate(overlap)]
     step = 1 / max([sum(w * x for x in row) for w, row in zip(weight, overlap)] + [1e-9])
-    rate = F.lit(1.0)
+    rate, before = F.lit(1.0), [float("inf")] * len(p)
     for _ in range(steps):
         sums = table.agg(*[F.sum(rate * F.col("n_tokens") * a) for a in p]).first()
         gaps = [(s or 0.0) - t for s, t in zip(sums, targets)]
-        if max(map(abs, gaps)) <= tolerance * sum(targets):
+        if max(abs(g - b) for g, b in zip(gaps, before)) <= tolerance * sum(targets):
             break
+        before = gaps
         change = [F.lit(step * w * g) * a for w, g, a in zip(weight, gaps, p)]
         total = change[0]
         for c in change[1:]:
