@@ -237,7 +237,7 @@ class StoreHourLake:
 
     # ------------------------------------------------------------ the whole run
 
-    def refresh(self, start_from: str | None = None, publish_on_failure: bool = True) -> GoldOutcome | None:
+    def refresh(self, start_from: str | None = None, publish_on_failure: bool = False) -> GoldOutcome | None:
         """Run every stage in order, resuming an interrupted run.
 
         Without ``start_from`` the run resumes after the last completed stage
@@ -284,8 +284,11 @@ def cleanup_candidate(spark: SparkSession, lake: StoreHourLake) -> None:
 
 
 def publish_by_date(gold: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write gold with one folder per trade date (NULL dates in their own)."""
-    gold.write.mode("overwrite").format(fmt).partitionBy("trade_date").save(path)
+    """Write gold with one folder per trade date (NULL dates in their own).
+
+    Rows are dealt by date first, so a date gets few files; Spark splits large dates.
+    """
+    gold.hint("rebalance", "trade_date").write.mode("overwrite").format(fmt).partitionBy("trade_date").save(path)
 
 
 def read_by_date(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -309,16 +312,23 @@ def backfill_dates(
 
     Footfall is filtered to the range before the join and bills are filtered
     on the date of their bill time, so the work is proportional to the range;
-    dynamic partition overwrite leaves every other date folder untouched.
+    dynamic partition overwrite leaves every other date folder untouched. A
+    published date that has no rows any more is replaced by an empty file.
     """
     in_range = F.col("trade_date").between(F.lit(from_date), F.lit(to_date))
     ff = silver_footfall.where(in_range)
     bl = silver_bills.where(F.to_date("bill_ts").between(F.lit(from_date), F.lit(to_date)))
     fresh = stages.build_store_hour(ff, bl, stores, cfg)
+    published = read_by_date(spark, published_path, fmt).where(in_range).select("trade_date").distinct()
+    gone = published.join(ff.select("trade_date").distinct(), "trade_date", "left_anti").collect()  # days at most
     (
-        fresh.write.mode("overwrite")
+        fresh.hint("rebalance", "trade_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
         .partitionBy("trade_date")
         .save(published_path)
     )
+    empty = spark.createDataFrame([], GOLD_SCHEMA).drop("trade_date")
+    for row in gone:
+        empty.write.mode("overwrite").format(fmt).save(f"{published_path}/trade_date={row.trade_date}")

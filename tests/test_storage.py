@@ -78,7 +78,7 @@ def _tables(spark, root):
 
 def test_refresh_resumes_after_a_stop_with_identical_tables(spark, sf_small, scratch):
     full = StoreHourLake(spark, sf_small, f"{scratch}/full", run_at=RUN_AT)
-    full.refresh()
+    full.refresh(publish_on_failure=True)
     # stop after the silver stages: run them by hand, record progress, then resume
     part = StoreHourLake(spark, sf_small, f"{scratch}/part", run_at=RUN_AT)
     part._write_progress([])
@@ -86,12 +86,12 @@ def test_refresh_resumes_after_a_stop_with_identical_tables(spark, sf_small, scr
     part.clean_footfall()
     part._write_progress(["bronze", "silver_footfall"])
     resumed = StoreHourLake(spark, sf_small, f"{scratch}/part")
-    resumed.refresh()
+    resumed.refresh(publish_on_failure=True)
     assert resumed.run_at == RUN_AT
     assert _tables(spark, f"{scratch}/full") == _tables(spark, f"{scratch}/part")
     # a second full rerun replaces every table without accumulating rows
     again = StoreHourLake(spark, sf_small, f"{scratch}/full", run_at=RUN_AT)
-    again.refresh()
+    again.refresh(publish_on_failure=True)
     assert _tables(spark, f"{scratch}/full") == _tables(spark, f"{scratch}/part")
     export = glob.glob(f"{scratch}/full/export/store_hour_csv/*.csv")
     assert len(export) == 1
