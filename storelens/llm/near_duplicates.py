@@ -13,8 +13,9 @@ The boundary is the largest size at which listing all pairs costs no more than s
 may be similar to one beyond the boundary are listed both ways, so no link is lost.
 
 A long list, such as that of a group of thousands of near copies, isn't expanded into pairs.
-Its members are compared with a few pivots first. Only pairs that those links leave in different
-groups are compared one by one.
+Its members are compared with a few pivots first, those with the fewest words of their own. Only
+pairs that those links leave in different groups remain. Bitmaps of their listed shingles rule out
+most of these, and the others are compared one by one.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +46,10 @@ MAX_COMMON = 1 << 17
 LONG_LIST = 64
 PIVOTS = 2
 PIVOT_ROUNDS = 3
+#: 64-bit words in the bitmap of a set's listed shingles.
+MARK_WORDS = 8
+#: Keys of long lists that each entry of such a list carries, to find a pair in few of its common lists.
+LOWEST_KEYS = 16
 #: Bits of the filter that keeps unneeded rows from being shuffled (4 MB, whatever the input).
 FILTER_BITS = 1 << 25
 
@@ -83,15 +88,19 @@ def size_boundary(scanned: float) -> int:
     return size
 
 
-def listing_keys(shingles: np.ndarray, common: np.ndarray, boundary: int) -> np.ndarray:
+def among(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which of the shingles are common ones."""
+    if not len(common):
+        return np.zeros(len(shingles), bool)
+    return common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+
+
+def listing_keys(shingles: np.ndarray, is_common: np.ndarray, boundary: int) -> np.ndarray:
     """Keys under which a set is listed. Odd keys are single shingles, even ones are pairs."""
     size = len(shingles)
     if size < 2:  # links to equal sets only
         return shingles[:0]
-    if len(common):
-        place = np.searchsorted(common, shingles)
-        is_common = common[np.minimum(place, len(common) - 1)] == shingles
-        shingles = np.concatenate([shingles[~is_common], shingles[is_common]])
+    shingles = np.concatenate([shingles[~is_common], shingles[is_common]])
     spare = size - least_overlap(size)
     keys = []
     if size <= boundary:
@@ -104,6 +113,13 @@ def listing_keys(shingles: np.ndarray, common: np.ndarray, boundary: int) -> np.
     return np.concatenate(keys)
 
 
+def key_marks(keys: np.ndarray) -> np.ndarray:
+    """A bitmap of the single shingles among listing keys, in signed words."""
+    bits = np.zeros(64 * MARK_WORDS, bool)
+    bits[(keys[keys & np.uint64(1) == 1] >> np.uint64(1)) % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, float]:
     """Shingles that many documents share, ascending, and the mean number of others that share an uncommon one."""
 
@@ -124,24 +140,34 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, float]:
 
 
 def _described(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, size (of its shingle set), set_id (equal for equal sets, null for none) and listing keys."""
+    """Per row: doc_id, size (of its shingle set), own (how many of them are not common), set_id, listing keys and their marks.
+
+    `set_id` is equal for equal sets and null for empty ones.
+    """
+
+    def lists_of(arrays: list[np.ndarray]) -> pa.Array:
+        ends = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
+
     common, scanned = common_shingles(docs)
     boundary = size_boundary(scanned)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, keys = [], [], []
+            sizes, own, ids, keys = [], [], [], []
             for shingles in shingle_sets(batch.column(1)):
+                is_common = among(shingles, common)
                 sizes.append(len(shingles))
+                own.append(len(shingles) - int(is_common.sum()))
                 ids.append(hashlib.md5(shingles.tobytes()).digest() if len(shingles) else None)
-                keys.append(listing_keys(shingles, common, boundary).view(np.int64))
-            ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), listed]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "set_id", "keys"])
+                keys.append(listing_keys(shingles, is_common, boundary))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(own, pa.int64()), pa.array(ids, pa.binary())]
+            columns += [lists_of([k.view(np.int64) for k in keys]), lists_of([key_marks(k) for k in keys])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "own", "set_id", "keys", "marks"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return saved(rows.mapInArrow(describe, "doc_id long, size long, set_id binary, keys array<long>"), "shingle-keys")
+    schema = "doc_id long, size long, own long, set_id binary, keys array<long>, marks array<long>"
+    return saved(rows.mapInArrow(describe, schema), "shingle-keys")
 
 
 @F.arrow_udf(T.BooleanType())
@@ -222,6 +248,36 @@ def _candidates(lists: DataFrame) -> DataFrame:
     return shared.where((F.col("subsets") > 0) | (F.col("singles") + unlisted >= needed)).select("a", "b")
 
 
+def _long_lists(lists: DataFrame) -> DataFrame:
+    """Keys of lists with many members outside the list's first group."""
+    return lists.groupBy("key").agg(F.count_if("minor").alias("minors")).where(f"minors > {LONG_LIST}").select("key")
+
+
+def _long_list_candidates(lists: DataFrame, marks: DataFrame) -> DataFrame:
+    """As `_candidates`, for long lists, with the bitmap of each document.
+
+    A bit that only one bitmap has is a listed shingle that the other set lacks, which bounds how
+    many they share. A pair comes from its lowest common key only, as far as `lowest` tells.
+    """
+    lowest = lists.groupBy("id").agg(F.slice(F.sort_array(F.collect_list("key")), 1, LOWEST_KEYS).alias("lowest"))
+    lists = saved(lists.join(lowest.join(marks, "id"), "id"), "marked-lists")
+    columns = ["id", "group", "size", "minor", "marks", "lowest"]
+    left, right = (lists.select("key", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
+    large, small = F.greatest("size_a", "size_b"), F.least("size_a", "size_b")
+    needed = F.ceil((large + small) * PERCENT / (100 + PERCENT) - 1e-6)
+    unlisted = F.ceil(large * PERCENT / 100 - 1e-6) - 1
+
+    def shared_at_most(a: str, b: str) -> Column:
+        listed = F.col(f"size_{a}") - F.ceil(F.col(f"size_{a}") * PERCENT / 100 - 1e-6) + 1
+        return listed - sum(F.bit_count(F.expr(f"marks_{a}[{k}] & ~marks_{b}[{k}]")) for k in range(MARK_WORDS))
+
+    may_link = (F.col("key") % 2 == 0) | (F.least(shared_at_most("a", "b"), shared_at_most("b", "a")) + unlisted >= needed)
+    is_lowest = F.coalesce(F.array_min(F.array_intersect("lowest_a", "lowest_b")), F.col("key")) >= F.col("key")
+    apart = F.expr("group_a <> group_b and (not minor_b or id_a < id_b)") & (100 * small >= PERCENT * large)
+    pairs = left.where("minor_a").join(right, "key").where(apart & may_link & is_lowest)
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group of every document: doc_id, n_shingles, component_id, a row per input row.
 
@@ -232,9 +288,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ship_code()
     described = _described(docs)
     classes = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("id"), F.any_value("size").alias("size"), F.any_value("keys").alias("keys")
+        F.min("doc_id").alias("id"), F.any_value("size").alias("size"), F.any_value("own").alias("own"), F.any_value("keys").alias("keys"),
+        F.any_value("marks").alias("marks"),
     )
-    listed = classes.where("id is not null").select("id", "size", F.explode("keys").alias("key"))
+    listed = classes.where("id is not null").select("id", "size", "own", F.explode("keys").alias("key"))
     repeated = saved(listed.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
     lists = saved(_likely_in(listed, "key", repeated).join(repeated, "key"), "shingle-lists")
     links: DataFrame | None = None
@@ -247,19 +304,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     for _ in range(PIVOT_ROUNDS):
         open_lists = _grouped(lists, groups)
-        long = open_lists.groupBy("key").agg(F.count_if("minor").alias("minors")).where(f"minors > {LONG_LIST}")
-        long = saved(open_lists.join(long, "key"), "long-lists")
+        long = saved(open_lists.join(_long_lists(open_lists), "key"), "long-lists")
         if long.isEmpty():
             break
         drawn = long.where("minor").groupBy("key", F.pmod(F.xxhash64("group"), F.lit(PIVOTS)).alias("draw"))
-        pivots = drawn.agg(F.min(F.struct("group", "id", "size")).alias("pivot"))
+        pivots = drawn.agg(F.min(F.struct("own", "id", "size", "group")).alias("pivot"))
         pairs = long.join(pivots, "key").where("group <> pivot.group").where(
             f"100 * least(size, pivot.size) >= {PERCENT} * greatest(size, pivot.size)"
         )
         add(_links(docs, pairs.select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))))
-    add(_links(docs, _candidates(_grouped(lists, groups))))
+    open_lists = saved(_grouped(lists, groups), "open-lists")
+    long = saved(_long_lists(open_lists), "long-keys")
+    # A pair with a long list in common is found there, so the short lists need not count that one.
+    pairs = _candidates(open_lists.join(long, "key", "left_anti"))
+    long_pairs = _long_list_candidates(open_lists.join(long, "key"), classes.select("id", "marks"))
+    add(_links(docs, pairs.unionByName(long_pairs)))
     named = classes.select("set_id", "id").join(groups, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
-    return described.drop("keys").join(named, "set_id", "left").select(
+    return described.select("doc_id", "size", "set_id").join(named, "set_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
 
