@@ -1,6 +1,6 @@
 """Token-id files: whole documents as token ids, entropy-coded for parallel reading.
 
-A file holds segments of some millions of tokens in ascending document order. A segment carries
+A file holds segments of about a million tokens in ascending document order. A segment carries
 its document ids and lengths, one frequency table, and independently coded blocks with checkpoints
 and checksums (see `rans`). Parquet is the container, so files can be in any store that Spark writes.
 """
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from storelens.llm import rans
 from storelens.llm.tables import new_folder, read_table, ship_code
 
-SEGMENT_TOKENS = 1 << 21
+SEGMENT_TOKENS = 1 << 20
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
+#: Words given to the tokenizer at once. What it returns takes about a hundred times their size.
+WORDS_AT_ONCE = 1 << 13
 _SEGMENT = """part int, first_token long, n_tokens long, doc_ids array<long>, lengths array<long>,
     frequencies binary, checkpoints array<binary>, payloads array<binary>, checksums array<long>"""
 _IDS = "part int, doc_id long, start long, n_tokens long, ids binary"
@@ -40,8 +42,11 @@ class WordIds(dict):
     def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of new words, remembered as far as there is room."""
         new = [w for w in words if w not in self]
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        found = {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(new, coded)}
+        found: dict[bytes, bytes] = {}
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            some = new[first : first + WORDS_AT_ONCE]
+            coded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            found.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(some, coded))
         if len(self) + len(found) <= REMEMBERED_WORDS:
             self.update(found)
             return self
@@ -60,7 +65,7 @@ def _word_ids(tokenizer_json: str) -> WordIds:
     return WordIds(tokenizer_json)
 
 
-def _runs(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def _runs(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """First row and UTF-8 texts of runs of rows of bounded size; null counts as empty."""
     run, size, first = [], 0, 0
     for row, text in enumerate(texts.cast(pa.large_binary())):
