@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.config import shared_dir
 from storelens.functions.calendar import iso_day_of_week
 from storelens.functions.numeric import money_round, money_sum, round_half_up
 from storelens.functions.parse import parse_date, parse_int
@@ -27,6 +28,12 @@ ROBUST_Z_LIMIT = 3.5
 MAD_TO_SIGMA = 1.4826
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, for statistics that read it repeatedly."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 # ------------------------------------------------------------ shrinkage
 
 
@@ -39,7 +46,7 @@ def conversion_shrinkage(gold: DataFrame, min_prior: float = 1.0, max_prior: flo
     spread of store rates beyond what binomial noise explains.  Stores with
     few usable visitors move most toward p, so they are not over-ranked.
     """
-    per_store = (
+    per_store = checkpointed(
         gold.where(F.col("sensor_ok"))
         .groupBy("store_id")
         .agg(
@@ -97,18 +104,13 @@ def store_profiles(gold: DataFrame, hours: Sequence[int]) -> DataFrame:
     """Per store: share of usable footfall in each trading hour and each ISO
     weekday, weekend share and pooled conversion (one row per store)."""
     usable = gold.where(F.col("sensor_ok") & F.col("trade_date").isNotNull())
-    hourly = usable.groupBy("store_id").pivot("hour", list(hours)).agg(F.sum("footfall"))
-    daily = (
-        usable.withColumn("_dow", iso_day_of_week("trade_date"))
-        .groupBy("store_id")
-        .pivot("_dow", list(range(1, 8)))
-        .agg(F.sum("footfall"))
-    )
-    totals = usable.groupBy("store_id").agg(
+    prof = usable.withColumn("_dow", iso_day_of_week("trade_date")).groupBy("store_id").agg(
         F.sum("footfall").alias("_f"),
         F.sum("bills").alias("_b"),
+        *[F.sum(F.when(F.col("hour") == h, F.col("footfall"))).alias(str(h)) for h in hours],
+        *[F.sum(F.when(F.col("_dow") == d, F.col("footfall"))).alias(f"d{d}") for d in range(1, 8)],
     )
-    prof = totals.join(hourly, "store_id", "left").join(daily.select("store_id", *[F.col(str(d)).alias(f"d{d}") for d in range(1, 8)]), "store_id", "left")
+
     def share(c: str):
         return F.coalesce(F.col(c) / F.col("_f"), F.lit(0.0))
 
@@ -132,7 +134,7 @@ def traffic_clusters(gold: DataFrame, hours: Sequence[int], k: int = 4, seed: in
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    prof = store_profiles(gold, hours)
+    prof = checkpointed(store_profiles(gold, hours))
     features = [f"h{h}_share" for h in hours] + [f"dow{d}_share" for d in range(1, 8)] + ["conversion_rate"]
     n = prof.count()
     if n == 0:
@@ -176,15 +178,17 @@ def footfall_imputation(gold: DataFrame, stores: DataFrame, hours: Sequence[int]
     """
     keys = ["store_id", "trade_date", "hour"]
     known = gold.where(F.col("trade_date").isNotNull() & F.col("hour").isin(*hours))
-    per_key = known.groupBy(*keys).agg(
-        F.max(F.when(F.col("sensor_ok"), F.col("footfall"))).alias("observed"),
-        F.max("bills").alias("bills"),
+    per_key = checkpointed(
+        known.groupBy(*keys).agg(
+            F.max(F.when(F.col("sensor_ok"), F.col("footfall"))).alias("observed"),
+            F.max("bills").alias("bills"),
+        )
     )
-    bounds = known.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
+    bounds = per_key.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return per_key.select(*keys).limit(0)
     lo, hi = bounds["lo"], bounds["hi"]
-    store_ids = stores.select("store_id").union(known.select("store_id")).distinct()
+    store_ids = stores.select("store_id").union(per_key.select("store_id")).distinct()
     grid = dense_grid(store_ids, lo, (hi - lo).days + 1, hours).select(*keys)
     cells = grid.join(per_key, keys, "left").withColumn("_dow", iso_day_of_week("trade_date"))
 
@@ -235,10 +239,10 @@ def daily_bills_forecast(silver_bills: DataFrame, horizon: int = 14, half_life_w
     landed = F.to_date("received_at") if "received_at" in silver_bills.columns else F.lit(None).cast("date")
     day = F.to_date("bill_ts")
     dated = silver_bills.where(day.isNotNull() & F.coalesce(day <= landed, F.lit(True)))
-    daily = (
-        dated.groupBy("store_id", day.alias("day"))
-        .agg(F.count("bill_id").alias("bills"), money_sum("bill_amount").alias("revenue"))
-        .checkpoint()
+    daily = checkpointed(
+        dated.groupBy("store_id", day.alias("day")).agg(
+            F.count("bill_id").alias("bills"), money_sum("bill_amount").alias("revenue")
+        )
     )
     last = daily.agg(F.max("day")).first()[0] or dt.date.min
     decay = 0.5 ** (1 / half_life_weeks)

@@ -53,7 +53,9 @@ class FeedPipeline:
 
     @cached_property
     def classified_bills(self) -> DataFrame:
-        return stages.classify_bills(self.bronze("bills"), self.stores, self.cfg)
+        """Bills without file and landing stamp, so that deduplication doesn't shuffle them."""
+        bills = self.bronze("bills").drop("_source_file", "_ingested_at")
+        return stages.classify_bills(bills, self.stores, self.cfg)
 
     @cached_property
     def silver_bills(self) -> DataFrame:
