@@ -1,10 +1,11 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-Benchmark passages become TF-IDF vectors, with document frequencies counted over the whole corpus.
-A distributed randomised singular value decomposition gives the latent space that they span. Every
-overlapping passage of every document is projected into it, and passages with a high cosine to
-a benchmark item are candidates. A candidate is a leak if it keeps enough of the item's words in
-their order (longest common subsequence), or fewer of them together with the item's answer.
+Benchmark items are cut into overlapping parts of a passage's length, so that long items are found
+like short ones. The parts become TF-IDF vectors, with document frequencies counted over the whole
+corpus. A distributed randomised singular value decomposition gives the latent space that they span.
+Every overlapping passage of every document is projected into it, and passages with a high cosine to
+a part are candidates. A candidate is a leak if the text around it keeps enough of the whole item's
+words in their order (longest common subsequence), or fewer of them together with the item's answer.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from storelens.llm.words import text_slices, word_hashes, word_spans
 
 #: Words from one passage to the next; a passage is twice as long.
 STRIDE = 32
-#: Benchmark items searched for in one pass over the corpus, which bounds what tasks are sent.
-ITEMS_PER_PASS = 500
+#: Parts of benchmark items searched for in one pass over the corpus, which bounds what tasks are sent.
+PARTS_PER_PASS = 500
 RANK = 256
 #: Words in more than this share of documents say little and are left out ...
 COMMON = 0.02
-#: ... but for this many of the rarest words of each item.
+#: ... but for this many of the rarest words of each part.
 RAREST = 8
 _SENTENCE_END = re.compile(r"[.!?]\s+")
 
@@ -38,8 +39,8 @@ _SENTENCE_END = re.compile(r"[.!?]\s+")
 class LeakRule:
     """What makes a passage a candidate, and a candidate a leak.
 
-    A candidate has at least `cosine` to an item and holds at least `weight` of its TF-IDF weight. A
-    leak keeps the share `kept` of the item's words in order, or `kept_with_answer` with the answer.
+    A candidate has at least `cosine` to a part of an item and holds at least `weight` of that part's
+    TF-IDF weight. A leak keeps the share `kept` of the item's words in order, or `kept_with_answer` with the answer.
     """
 
     cosine: float = 0.4
@@ -60,6 +61,12 @@ class Item:
         self.masks, self.answer_masks = _masks(self.words), _masks(self.answer)
 
 
+def part_starts(n_words: int) -> list[int]:
+    """First words of the parts of an item. Each part is as long as a passage, or the whole item if that is shorter."""
+    last = max(0, n_words - 2 * STRIDE)
+    return [*range(0, last, STRIDE), last]
+
+
 def hashed_words(text: str | None) -> list[int]:
     """Hashes of the words of a text, in lower case."""
     for _, _, data, offsets in text_slices(pc.utf8_lower(pa.array([text], pa.string()))):
@@ -157,11 +164,12 @@ def latent_space(spark: SparkSession, vectors: np.ndarray, rank: int = RANK) ->
 
 @dataclass
 class Index:
-    """What a task needs for the search: sorted words, their weighted latent vectors, and the items' unit vectors and lengths."""
+    """What a task needs for the search: sorted words, their weighted latent vectors, and the parts' items, unit vectors and lengths."""
 
     words: np.ndarray
     latent: np.ndarray
     items: list[Item]
+    item_of: np.ndarray
     directions: np.ndarray
     lengths: np.ndarray
 
@@ -170,21 +178,27 @@ def build_index(spark: SparkSession, docs: DataFrame, items: list[Item]) -> Inde
     words = np.unique(np.array([w for item in items for w in item.words], np.uint64))
     n_docs, frequency = document_frequencies(docs, words)
     place = {int(w): k for k, w in enumerate(words)}
-    own = [sorted({place[w] for w in item.words}, key=lambda k: frequency[k]) for item in items]
+    parts = [(n, item.words[k : k + 2 * STRIDE]) for n, item in enumerate(items) for k in part_starts(len(item.words))]
+    own = [sorted({place[w] for w in part}, key=lambda k: frequency[k]) for _, part in parts]
     telling = {k for ks in own for n, k in enumerate(ks) if n < RAREST or frequency[k] <= COMMON * n_docs}
     chosen = np.array(sorted(telling))
     column = {k: n for n, k in enumerate(chosen)}
     weight = np.log((n_docs + 1) / (frequency[chosen] + 1)) + 0.01
-    vectors = np.zeros((len(items), len(chosen)), "<f4")
-    for row, item in enumerate(items):
-        for w in item.words:
+    vectors = np.zeros((len(parts), len(chosen)), "<f4")
+    for row, (_, part) in enumerate(parts):
+        for w in part:
             if place[w] in column:
                 vectors[row, column[place[w]]] += weight[column[place[w]]]
     projection = latent_space(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
     directions = vectors @ projection
     lengths = np.maximum(np.linalg.norm(directions, axis=1), 1e-9)
     latent = (weight[:, None] * projection).astype("<f4")
-    return Index(words[chosen], latent, items, directions / lengths[:, None], lengths)
+    return Index(words[chosen], latent, items, np.array([n for n, _ in parts]), directions / lengths[:, None], lengths)
+
+
+def _passages_at_once(item: Item) -> int:
+    """Neighbouring passages around which the text is compared with the item once: about a quarter of its length."""
+    return max(1, len(item.words) // (4 * STRIDE))
 
 
 def search(index: Index, rule: LeakRule, texts: pa.Array) -> Iterator[tuple[int, int, float, float, bool]]:
@@ -204,18 +218,24 @@ def search(index: Index, rule: LeakRule, texts: pa.Array) -> Iterator[tuple[int,
         vectors = np.add.reduceat(index.latent[known[order]], cuts, axis=0)
         along = vectors @ index.directions.T
         cosines = along / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        best: dict[tuple[int, int], tuple[float, float, bool]] = {}
-        for p, i in zip(*np.nonzero((cosines >= rule.cosine) & (along >= rule.weight * index.lengths))):
+        candidates: dict[tuple[int, int, int], float] = {}
+        for p, part in zip(*np.nonzero((cosines >= rule.cosine) & (along >= rule.weight * index.lengths))):
             r = int(np.searchsorted(passages, passage[p], "right")) - 1
-            begin = int(before[r] + (passage[p] - passages[r] - 1) * STRIDE)
+            i = int(index.item_of[part])
+            place = (r, i, int(passage[p] - passages[r] - 1) // _passages_at_once(index.items[i]))
+            candidates[place] = max(candidates.get(place, -1.0), float(cosines[p, part]))
+        best: dict[tuple[int, int], tuple[float, float, bool]] = {}
+        for (r, i, place), cosine in candidates.items():
             item = index.items[i]
+            reach = _passages_at_once(item) * STRIDE
+            begin = int(before[r]) + place * reach
             margin = max(STRIDE, len(item.words))
-            near = hashes[max(int(before[r]), begin - margin) : min(int(before[r + 1]), begin + 2 * STRIDE + margin)].tolist()
+            near = hashes[max(int(before[r]), begin - margin) : min(int(before[r + 1]), begin + reach + STRIDE + margin)].tolist()
             kept = common_subsequence(item.masks, len(item.words), near) / len(item.words)
             answered = common_subsequence(item.answer_masks, len(item.answer), near) >= rule.answer_kept * len(item.answer)
             if kept >= (rule.kept_with_answer if answered else rule.kept):
-                found = (kept, float(cosines[p, i]), answered)
-                best[r, int(i)] = max(best.get((r, int(i)), found), found)
+                found = (kept, cosine, answered)
+                best[r, i] = max(best.get((r, i), found), found)
         for (r, i), (kept, cosine, answered) in best.items():
             yield first + r, i, cosine, kept, answered
 
@@ -230,7 +250,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     spark = docs.sparkSession
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = "doc_id long, item long, cosine double, kept double, answer_found boolean"
-    passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
+    n_words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0d]+")), F.lit(0))
+    n_parts = F.greatest(F.lit(1), F.ceil(n_words / STRIDE) - 1)
+    passes = max(1, -(-(benchmark.agg(F.sum(n_parts)).first()[0] or 0) // PARTS_PER_PASS))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     found = spark.createDataFrame([], f"doc_id long, item_id {item_type}, cosine double, kept double, answer_found boolean")
     for k in range(passes):
@@ -250,7 +272,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
         names = spark.createDataFrame([(n, item.item_id) for n, item in enumerate(items)], f"item long, item_id {item_type}")
         leaks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(hits, schema)
-        leaks = leaks.join(F.broadcast(names), "item")  # at most ITEMS_PER_PASS rows, give or take the hash
+        leaks = leaks.join(F.broadcast(names), "item")  # at most PARTS_PER_PASS rows, give or take the hash
         found = found.unionByName(leaks.select("doc_id", "item_id", "cosine", "kept", "answer_found"))
     return found
 

@@ -265,6 +265,23 @@ def test_exact_and_reworded_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(5, "q1"), (9, "q1")}
 
 
+def test_long_benchmark_items_are_found(spark):
+    draw = random.Random(5)
+    items = [" ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n)) for n in (65, 300, 900)]
+    reworded = items[1].split()
+    for k in range(2, 300, 5):
+        reworded[k] = "instead"
+    texts = [prose(k, 200) for k in range(200)]
+    for k, item in enumerate(items):
+        texts[k] = f"{prose(90 + k, 45)} {item} {texts[k]}"
+    texts[9] = f"{texts[9]} {' '.join(reworded)}"
+    texts[11] = f"{texts[11]} {' '.join(items[2].split()[:300])}"  # a third of an item is no leak
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2), (9, 1)}
+    assert all(r.kept == 1 for r in found if r.doc_id < 3)
+
+
 def labelled_corpus(spark):
     bad = "junk%%% spam%%% BUY!! NOW!! click&&&".split()
     texts = [prose(k, 40) if k % 3 else " ".join(random.Random(k).choices(bad, k=40)) for k in range(600)]
