@@ -28,14 +28,10 @@ RULES = {
 
 @dataclass(frozen=True)
 class Risk:
-    """At most `false_rejection` of the good documents of any stratum go, with `confidence`.
-
-    At most about `max_labels` labelled documents are used, drawn by a hash of their id.
-    """
+    """At most `false_rejection` of the good documents of any stratum go, with `confidence`."""
 
     false_rejection: float = 0.05
     confidence: float = 0.95
-    max_labels: int = 1_000_000
     cutoffs: tuple[float, ...] = (0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
 
 
@@ -56,8 +52,6 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 def certified_cutoffs(measured: DataFrame, labels: DataFrame, risk: Risk) -> DataFrame:
     """Per `stratum`, a map from rule to its strictest allowed cutoff. Rules without one are left out."""
     good = labels.where("quality = 1").select("doc_id").distinct()
-    share = min(1.0, risk.max_labels / max(1, good.count()))
-    good = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rules = F.explode(F.map_from_arrays(F.array(*map(F.lit, RULES)), F.array(*[F.col(r) for r in RULES]))).alias("rule", "value")
     counted = (
         measured.where("n_words > 0").join(good, "doc_id", "left_semi")

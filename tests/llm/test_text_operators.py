@@ -211,6 +211,17 @@ def test_certified_rule_rejects_noisy_texts_and_spares_good_ones(spark):
     assert all(r.kept == (r.doc_id % 4 > 0) for r in rows)
 
 
+def test_rare_stratum_keeps_its_rules_beside_millions_of_other_labels(spark):
+    from pyspark.sql import functions as F
+
+    ids = spark.range(2_400_000).withColumnRenamed("id", "doc_id")
+    stratum = F.when(F.col("doc_id") % 2_400 == 0, "rare").otherwise("common").alias("stratum")
+    measured = ids.select("doc_id", stratum, F.lit(50).alias("n_words"), *[F.lit(0.0).alias(r) for r in quality_rules.RULES])
+    found = quality_rules.certified_cutoffs(measured, ids.withColumn("quality", F.lit(1)), quality_rules.Risk()).collect()
+    strictest = dict.fromkeys(quality_rules.RULES, 0.02)
+    assert {r.stratum: r.cutoffs for r in found} == {"rare": strictest, "common": strictest}
+
+
 def test_lines_on_many_sites_go(spark):
     texts = [f"{prose(k, 8)}\nAll rights reserved.\n  local footer {k % 2}" for k in range(20)]
     rows = site_lines.remove_shared_lines(documents(spark, texts, sources=[f"s{k % 10}" for k in range(20)]), min_sites=8).collect()
