@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import read_table, saved, ship_code
+from storelens.llm.tables import document_key, read_table, saved, ship_code
 from storelens.llm.words import text_slices, word_hashes, word_spans
 
 #: Words from one passage to the next; a passage is twice as long.
@@ -284,5 +284,7 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item, unchanged."""
-    leaks = saved(find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", document_key())
+    found = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    leaks = saved(found.select(F.col("doc_id").alias("_key")).distinct(), "leaks")
+    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import read_table, saved
+from storelens.llm.tables import document_key, read_table, saved
 from storelens.llm.text_metrics import SYMBOLS, words_of
 
 DOMAINS = ("clean", "low_quality", "toxic")
@@ -138,8 +138,11 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def take_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mixture takes, each once. A hash of the id draws those with a rate below 1."""
-    rates = mixture_rates(docs, read_table(spark, folder, "labels"))
+    """The documents that the mixture takes, each once. A hash of id and text draws those with a rate below 1."""
+    keyed = docs.withColumn("_key", document_key())
+    labels = keyed.select("doc_id", "_key").join(read_table(spark, folder, "labels"), "doc_id")
+    labels = saved(labels.select(F.col("_key").alias("doc_id"), "quality", "toxic"), "mixing-labels")
+    rates = mixture_rates(keyed.select(F.col("_key").alias("doc_id"), "text"), labels)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mixture")), F.lit(1 << 30)) / float(1 << 30)
-    left_out = rates.where(draw >= F.col("rate")).select("doc_id").distinct()
-    return docs.join(left_out, "doc_id", "left_anti").select(*docs.columns)
+    left_out = rates.where(draw >= F.col("rate")).select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(left_out, "_key", "left_anti").select(*docs.columns)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.llm.components import connected
-from storelens.llm.tables import read_table, saved, ship_code
+from storelens.llm.tables import document_key, read_table, saved, ship_code
 from storelens.llm.words import mix, text_slices, window_hashes, word_hashes, word_spans
 
 WIDTH = 5
@@ -331,7 +331,18 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without near duplicates, and of each group the one with the smallest id, once."""
-    groups = near_duplicate_groups(docs)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """Documents without near duplicates, and of each group the one with the smallest id, once.
+
+    Rows count as one document only if both id and text are equal. So rows without an id, or with one
+    that other texts have too, go only if their own text is a near duplicate or an exact copy. A
+    group's row without an id stays only if no row of the group has one.
+    """
+    keyed = docs.withColumn("_key", document_key())
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    linked = saved(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_key"), "component_id").distinct(), "near-duplicates")
+    members = linked.unionByName(linked.select(F.col("component_id").alias("_key"), "component_id").distinct())
+    ids = _likely_in(keyed.select("_key", "doc_id"), "_key", members.select("_key")).distinct()
+    members = saved(members.join(ids, "_key"), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_key")).alias("first"))
+    dropped = members.select("_key").join(first.select("first._key"), "_key", "left_anti")
+    return keyed.join(dropped, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)

@@ -9,7 +9,8 @@ import zipfile
 from functools import lru_cache
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.config import shared_dir
 
@@ -33,6 +34,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_key() -> Column:
+    """A number for each distinct pair of `doc_id` and `text`, which tells documents apart whose id is null or reused."""
+    return F.xxhash64("doc_id", F.isnull("doc_id"), "text")
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the folder that all executors share."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"

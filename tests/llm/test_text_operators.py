@@ -261,6 +261,18 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, long_list):
     assert [(r.n_shingles, r.component_id) for r in found] == brute_groups(texts)
 
 
+def test_rows_with_null_or_reused_ids_go_only_for_their_texts(spark, scratch):
+    a, b, c, d, e, f = (prose(k, 60) for k in range(200, 206))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, d + " more"), (3, e), (None, e), (0, c + " more"), (None, f)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = near_duplicates.keep_one_of_each_group(spark, docs, scratch)
+    expected = [(None, a), (None, b), (None, f), (0, c + " more"), (1, d), (3, e)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
+    spark.createDataFrame([(1, f), (2, d)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = decontamination.drop_leaking_documents(spark, spark.createDataFrame([*expected, (1, a)], docs.schema), scratch)
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(map(str, [*expected[:2], *expected[3:4], expected[5], (1, a)]))
+
+
 def test_exact_and_reworded_benchmark_items_are_found(spark):
     draw = random.Random(4)
     item = " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(30))
