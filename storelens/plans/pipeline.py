@@ -11,8 +11,11 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.config import DEFAULT_CONFIG, PipelineConfig, prepare_session
+from storelens.operators.reconcile import reconcile_store_hours
+from storelens.operators.store_reports import conform_stores
 from storelens.plans import stages
 from storelens.sources.feeds import read_feed
 
@@ -26,14 +29,18 @@ class FeedPipeline:
         feeds_dir: str,
         cfg: PipelineConfig = DEFAULT_CONFIG,
         ingested_at: dt.datetime | None = None,
+        landed_before: dt.datetime | None = None,
     ):
         self.spark = prepare_session(spark)
         self.feeds_dir = feeds_dir
         self.cfg = cfg
         self.ingested_at = ingested_at
+        self.landed_before = landed_before
 
     def raw(self, feed: str, with_source_file: bool = False) -> DataFrame:
-        return read_feed(self.spark, self.feeds_dir, feed, with_source_file)
+        """A feed as landed; of door counts and bills only what landed before a given time, if there is one."""
+        rows = read_feed(self.spark, self.feeds_dir, feed, with_source_file)
+        return rows if self.landed_before is None or feed == "stores" else rows.where(F.col("received_at") < F.lit(self.landed_before))
 
     def bronze(self, feed: str) -> DataFrame:
         return stages.ingest_bronze(self.raw(feed, with_source_file=True), feed, self.ingested_at)
@@ -68,3 +75,12 @@ class FeedPipeline:
     @cached_property
     def gold(self) -> DataFrame:
         return stages.build_store_hour(self.silver_footfall, self.silver_bills, self.stores, self.cfg)
+
+    @cached_property
+    def conformed_stores(self) -> DataFrame:
+        return conform_stores(self.raw("stores"))
+
+    @cached_property
+    def reconciled(self) -> DataFrame:
+        """One row per store-hour with a reading or a clean bill."""
+        return reconcile_store_hours(self.silver_footfall, self.silver_bills, self.conformed_stores)
