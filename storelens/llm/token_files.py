@@ -8,6 +8,7 @@ and checksums (see `rans`). Parquet is the container, so files can be in any sto
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,71 +19,88 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.llm import rans
+from storelens.llm.remembered import Remembered
 from storelens.llm.tables import new_folder, read_table, ship_code
 
 SEGMENT_TOKENS = 1 << 20
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 200_000
-#: Words given to the tokenizer at once. What it returns takes about a hundred times their size.
-WORDS_AT_ONCE = 1 << 13
+#: Pieces of text whose ids a task remembers, and as many again that were in use before.
+REMEMBERED_PIECES = 200_000
+#: Characters of a text that are encoded at once.
+SLICE_CHARS = 1 << 20
+#: The lower-case letters and the numbers up to the end of the Latin letters, which need no Unicode normalisation.
+LETTERS, NUMBERS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u024f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+#: Cuts lower-case Latin text as the tokenizer does: letters, contractions, single digits and other signs.
+PIECES = re.compile(f"[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[{NUMBERS}]|[^\t-\r \x85\xa0{LETTERS}{NUMBERS}]+")
+#: Text that only the tokenizer itself can cut: other scripts and special tokens.
+NOT_LATIN = re.compile("[^\x00-\u024f]|<\\|")
 _SEGMENT = """part int, first_token long, n_tokens long, doc_ids array<long>, lengths array<long>,
     frequencies binary, checkpoints array<binary>, payloads array<binary>, checksums array<long>"""
 _IDS = "part int, doc_id long, start long, n_tokens long, ids binary"
 
 
-class WordIds(dict):
-    """UTF-8 word -> its ids as bytes. Words end at ASCII white space, which no token spans."""
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (byte for byte in range(256) if byte not in printable)
+    return {**{byte: chr(byte) for byte in printable}, **{byte: chr(256 + k) for k, byte in enumerate(others)}}
+
+
+class TokenIds:
+    """Ids of texts as the tokenizer gives them.
+
+    The tokenizer cuts a text into pieces and encodes each by itself. Pieces repeat a lot, so only new ones are
+    encoded, by its model alone. A word with other than Latin letters or with a special token goes through the whole tokenizer.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of new words, remembered as far as there is room."""
-        new = [w for w in words if w not in self]
-        found: dict[bytes, bytes] = {}
-        for first in range(0, len(new), WORDS_AT_ONCE):
-            some = new[first : first + WORDS_AT_ONCE]
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            found.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(some, coded))
-        if len(self) + len(found) <= REMEMBERED_WORDS:
-            self.update(found)
-            return self
-        return {w: self[w] if w in self else found[w] for w in words}
-
-    def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
-        """Ids of each text, then `end_id`."""
-        split = [t.split() for t in texts]
-        known = self.learn(set().union(*split))
-        end = np.array([end_id], "<u4").tobytes()
-        return [np.frombuffer(b"".join([*map(known.__getitem__, words), end]), "<u4") for words in split]
+        self.letters = byte_letters()
+        self.pieces = Remembered(self._piece_ids, REMEMBERED_PIECES)
+        self.words = Remembered(self._word_ids, REMEMBERED_PIECES)
+
+    def _piece_ids(self, piece: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+        return np.array([token.id for token in tokens], "<u4").tobytes()
+
+    def _word_ids(self, word: bytes) -> bytes:
+        text = word.decode()
+        if NOT_LATIN.search(text.lower()):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._latin_ids(text.lower())
+
+    def _latin_ids(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers. Long texts are cut at spaces, which no piece spans."""
+        found, start = [], 0
+        while start < len(text):
+            end = text.find(" ", start + SLICE_CHARS)
+            part = text[start : end if end >= 0 else len(text)]
+            start += len(part)
+            lower = part.lower()
+            if lower.isascii() and "<|" not in lower or not NOT_LATIN.search(lower):
+                found.append(self._latin_ids(lower))
+            else:
+                found += map(self.words.__getitem__, part.encode().split())
+            self.pieces.trim()
+            self.words.trim()
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)
-def _word_ids(tokenizer_json: str) -> WordIds:
-    return WordIds(tokenizer_json)
-
-
-def _runs(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
-    """First row and UTF-8 texts of runs of rows of bounded size; null counts as empty."""
-    run, size, first = [], 0, 0
-    for row, text in enumerate(texts.cast(pa.large_binary())):
-        if run and size + len(text.as_py() or b"") > max_bytes:
-            yield first, run
-            run, size, first = [], 0, row
-        run.append(text.as_py() or b"")
-        size += len(run[-1])
-    if run:
-        yield first, run
+def _token_ids(tokenizer_json: str) -> TokenIds:
+    return TokenIds(tokenizer_json)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     """Encode `text` of each row and write token files in ascending order of `doc_id` (nulls first)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids, part = _word_ids(tokenizer_json), TaskContext.get().partitionId()
+        token_ids, part = _token_ids(tokenizer_json), TaskContext.get().partitionId()
         ids: list = []
         tokens: list[np.ndarray] = []
         first = size = 0
@@ -95,16 +113,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -
             }
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            doc_ids = batch.column(0).to_pylist()
-            for row, run in _runs(batch.column(1)):
-                for doc_id, found in zip(doc_ids[row:], word_ids.encode(run, end_id)):
-                    ids.append(doc_id)
-                    tokens.append(found)
-                    size += len(found)
-                    if size >= SEGMENT_TOKENS:
-                        yield segment()
-                        first, size, ids, tokens = first + size, 0, [], []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids.append(doc_id)
+                tokens.append(np.frombuffer(token_ids.encode(text.as_py() or "") + end, "<u4"))
+                size += len(tokens[-1])
+                if size >= SEGMENT_TOKENS:
+                    yield segment()
+                    first, size, ids, tokens = first + size, 0, [], []
         if ids:
             yield segment()
 
@@ -114,7 +131,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -
         [("part", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", longs), ("lengths", longs)]
         + [("frequencies", pa.binary()), ("checkpoints", binaries), ("payloads", binaries), ("checksums", longs)]
     )
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encode, _SEGMENT).write.option("compression", "none").parquet(path)
 
 

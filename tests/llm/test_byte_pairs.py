@@ -30,12 +30,12 @@ def library(vocabulary):
 
 def test_ids_equal_the_library(vocabulary, library, monkeypatch):
     monkeypatch.setattr(byte_pairs, "SLICE_CHARS", 50)
-    codec, draw = byte_pairs.TextCodec(vocabulary), random.Random(3)
+    encoder, draw = byte_pairs.TextEncoder(vocabulary), random.Random(3)
     drawn = ["".join(draw.choice(letters) for _ in range(draw.randrange(300))) for letters in ["ab", "aab ", "the in er ", "éß☃ \n\t'sd", "01 .,-=_"] * 80]
     for text in [t for t in TEXTS if t] + drawn:
-        ids = b"".join(codec.encode(text))
+        ids = b"".join(encoder.encode(text))
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), text
-        assert codec.decode(ids) == text.encode()
+        assert byte_pairs.decode(ids, vocabulary.text) == text.encode()
 
 
 def test_appends_and_edits_equal_encoding_anew(vocabulary):

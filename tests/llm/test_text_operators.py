@@ -324,3 +324,35 @@ def test_mixture_meets_its_targets(spark):
     assert min(r.rate for r in table) >= 0
     assert abs(tokens[0] / sum(tokens) - 0.9) < 0.01 and abs(tokens[1] / sum(tokens) - 0.1) < 0.01
     assert all(r.rate > 1 for r in table if r.doc_id % 3)
+
+
+def test_ids_equal_the_tokenizer_for_any_character():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        settings = f.read()
+    whole, ids = Tokenizer.from_str(settings), token_files.TokenIds(settings)
+    texts = [f"A{c}{c}b'S 1{c}é'll" for c in map(chr, [*range(1, 0x600), *range(0x1E00, 0x3100), *range(0xAC00, 0xAC20), *range(0x1F600, 0x1F640)])]
+    texts += ["<|endoftext|> x<|startoftext|>y <| a|>", "it's don't DON'T ''s", "", "ΣΑΣ Σ İI ŉ Ⱥ", "long words " * 200_000]
+    for text in texts:
+        assert np.frombuffer(ids.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:40]
+
+
+def test_number_signs_are_no_language():
+    samples = (("de", "der hund und die katze "), ("en", "the dog and the cat "))
+    counts = language.PhraseCounts(samples)
+    assert [language.best_language(t, samples, counts)[0] for t in ["½ ② ³", "7 !", "the cat ½"]] == ["und", "und", "en"]
+
+
+def test_whole_language_query_on_held_out_documents(spark, tmp_path):
+    texts = {"en": "the quick river and the old stone bridge", "de": "der schnelle fluss und die alte brücke"}
+    rows = [(k, " ".join(random.Random(k).sample(texts[lang].split(), 5)), lang) for k in range(200) for lang in [("en", "de")[k % 2]]]
+    rows += [(900, None, "en"), (901, "½ ②", "de"), (None, "the old river", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    found = language.document_languages(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    truth = {k: lang for k, _, lang in rows}
+    for row in found:
+        assert row.held_out == (row.doc_id is not None and zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
+        expected = "en" if row.doc_id is None else truth[row.doc_id] if row.doc_id < 900 else "und"
+        assert row.lang_pred == expected and 0 <= row.score <= 1
