@@ -50,6 +50,8 @@ PIVOT_ROUNDS = 3
 MARK_WORDS = 8
 #: Keys of long lists that each entry of such a list carries, to find a pair in few of its common lists.
 LOWEST_KEYS = 16
+#: Documents or pairs that a Python task gets at once. A document's listing keys can take ten times its text.
+BATCH = 256
 #: Bits of the filter that keeps unneeded rows from being shuffled (4 MB, whatever the input).
 FILTER_BITS = 1 << 25
 
@@ -167,7 +169,7 @@ def _described(docs: DataFrame) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, size long, own long, set_id binary, keys array<long>, marks array<long>"
-    return saved(rows.mapInArrow(describe, schema), "shingle-keys")
+    return saved(rows.mapInArrow(describe, schema), "shingle-keys", BATCH)
 
 
 @F.arrow_udf(T.BooleanType())
@@ -210,9 +212,9 @@ def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar."""
     pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(_sets_of(docs, ids), "shingle-sets")
+    sets = saved(_sets_of(docs, ids), "shingle-sets", BATCH)
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
-    return saved(pairs.join(left, "a").join(right, "b").where(_similar("left", "right")).select("a", "b"), "links")
+    return saved(pairs.join(left, "a").join(right, "b").where(_similar("left", "right")).select("a", "b"), "links", BATCH)
 
 
 def _grouped(lists: DataFrame, groups: DataFrame | None) -> DataFrame:

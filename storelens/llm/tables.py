@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from storelens.config import shared_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 @lru_cache(maxsize=None)
 def _ship(application: str) -> None:
@@ -44,8 +46,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """`df` written once and read back, so later jobs neither recompute it nor lose it with an executor."""
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+def saved(df: DataFrame, label: str, rows_per_batch: int | None = None) -> DataFrame:
+    """`df` written once and read back, so later jobs neither recompute it nor lose it with an executor.
+
+    `rows_per_batch` bounds the rows that its Python tasks get at once, for rows that are or become large.
+    """
+    path, conf = new_folder(df.sparkSession, label), df.sparkSession.conf
+    usual = conf.get(BATCH_ROWS)
+    try:
+        conf.set(BATCH_ROWS, str(rows_per_batch or usual))
+        df.write.parquet(path)
+    finally:
+        conf.set(BATCH_ROWS, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
