@@ -37,6 +37,16 @@ REMEMBERED_MATCHES = 200_000
 REMEMBERED_PAIRS = 1 << 18
 
 
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """Ranks of tokens from lines of a token in Base64 and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+
+def decode(ids: bytes, texts: dict[int, bytes]) -> bytes:
+    """The text of little-endian unsigned 32-bit ids."""
+    return b"".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class Vocabulary:
     """Tokens by rank, with what prefix encoding needs to know of them."""
 
@@ -56,8 +66,7 @@ class Vocabulary:
 
     @classmethod
     def from_ranks_file(cls, content: bytes) -> Vocabulary:
-        """From lines of a token in Base64 and its rank."""
-        return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())})
+        return cls(read_ranks(content))
 
     def _halves(self, token: bytes) -> tuple[int, int] | None:
         parts = [token[k : k + 1] for k in range(len(token))]
@@ -137,8 +146,8 @@ class PrefixTokens:
         return found[::-1]
 
 
-class TextCodec:
-    """Encodes and decodes whole texts."""
+class TextEncoder:
+    """Encodes whole texts."""
 
     def __init__(self, vocabulary: Vocabulary):
         import regex
@@ -165,13 +174,10 @@ class TextCodec:
             self.ids.trim()
             start = max(end, 1)
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.vocabulary.text.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @lru_cache(maxsize=1)
-def _codec(ranks_file: bytes) -> TextCodec:
-    return TextCodec(Vocabulary.from_ranks_file(ranks_file))
+def _encoder(ranks_file: bytes) -> TextEncoder:
+    return TextEncoder(Vocabulary.from_ranks_file(ranks_file))
 
 
 def _ranks_file(path: str | None) -> bytes:
@@ -189,11 +195,11 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     ranks_file = _ranks_file(ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks_file)
+        encoder = _encoder(ranks_file)
         for batch in batches:
             doc_ids, places, ids, size = [], [], [], 0
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                for place, run in enumerate(codec.encode(text.as_py() or "")):
+                for place, run in enumerate(encoder.encode(text.as_py() or "")):
                     doc_ids.append(doc_id.as_py())
                     places.append(place)
                     ids.append(run)
@@ -217,8 +223,9 @@ def token_digests(encoded: DataFrame, ranks_path: str | None = None) -> DataFram
     ranks_file = _ranks_file(ranks_path)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, done = _codec(ranks_file), []
-        decimals = {rank: b"%d " % rank for rank in codec.vocabulary.text}
+        texts = {rank: token for token, rank in read_ranks(ranks_file).items()}
+        decimals = {rank: b"%d " % rank for rank in texts}
+        done: list[dict] = []
         doc_id = None
         n_tokens, ids_hash, text_hash, held = -1, None, None, b""
 
@@ -234,7 +241,7 @@ def token_digests(encoded: DataFrame, ranks_path: str | None = None) -> DataFram
                     doc_id, n_tokens, ids_hash, text_hash, held = row_id, 0, hashlib.sha256(), hashlib.sha256(), b""
                 ids_hash.update(held)
                 held = b"".join(map(decimals.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                text_hash.update(codec.decode(ids))
+                text_hash.update(decode(ids, texts))
                 n_tokens += len(ids) // 4
             yield pa.RecordBatch.from_pylist(done, schema=schema)
             done = []

@@ -85,7 +85,8 @@ class PhraseCounts(dict):
         self.roots = [suffix_automaton(text) for _, text in samples]
 
     def __missing__(self, word: str) -> int:
-        packed = sum(phrase_count(word + " ", root) << (_FIELD * k) for k, root in enumerate(self.roots))
+        has_letter = any(map(str.isalpha, word))  # the pattern of words lets number signs through
+        packed = sum(phrase_count(word + " ", root) << (_FIELD * k) for k, root in enumerate(self.roots)) if has_letter else 0
         if len(self) < REMEMBERED_WORDS:
             self[word] = packed
         return packed
@@ -101,6 +102,8 @@ def best_language(text: str | None, samples: tuple[tuple[str, str], ...], counts
     if not words or not samples:
         return UNKNOWN, 0.0
     packed = sum(map(counts.__getitem__, words))
+    if not packed:
+        return UNKNOWN, 0.0
     bits = [
         ((packed >> (_FIELD * k)) & ((1 << _FIELD) - 1)) * math.log2(len(sample) + 2)
         for k, (_, sample) in enumerate(samples)
@@ -129,7 +132,8 @@ def learn_samples(
         .distinct()
     )
     texts: dict[str, list[str]] = {}
-    for row in sorted(usable.join(drawn, ["doc_id", "lang"]).select("lang", "doc_id", "text").collect()):
+    # At most `rows_per_language` ids for each language, so that no text is shuffled.
+    for row in sorted(usable.join(F.broadcast(drawn), ["doc_id", "lang"]).select("lang", "doc_id", "text").collect()):
         texts.setdefault(row.lang, []).extend(words_of(row.text[:chars_per_language]))
     return tuple((lang, " ".join(words)[:chars_per_language] + " ") for lang, words in sorted(texts.items()))
 
@@ -148,6 +152,7 @@ def predict_language(text: Column, samples: tuple[tuple[str, str], ...]) -> Colu
                 [pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
                 ["lang", "score"],
             )
+        _phrase_counts.cache_clear()  # the process goes on to other tasks, which need the memory
 
     return predict(text)
 
