@@ -211,7 +211,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar."""
     pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ids = pairs.select(F.col("a").alias("id")).distinct().union(pairs.select("b").distinct())
     sets = saved(_sets_of(docs, ids), "shingle-sets", BATCH)
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
     return saved(pairs.join(left, "a").join(right, "b").where(_similar("left", "right")).select("a", "b"), "links", BATCH)
