@@ -1,7 +1,8 @@
 """Keeping silver bills and gold current as feeds land.
 
-Each run takes whatever landed since the last finished run, in one pass, and adds one folder to
-each table. No folder is changed afterwards:
+Each run takes in the files that no finished run took, in one pass, and adds one folder to each
+table. What counts is the file, not the landing time of its rows, so rows that come late or out of order are
+not missed. A landed file must never change. No folder is changed afterwards:
 
 * `bill_versions` gets the newest new copy of each bill id, accepted or rejected. Silver bills are
   the newest version of each id over all runs.
@@ -9,13 +10,12 @@ each table. No folder is changed afterwards:
 * `store_hour` gets gold rows of the store-hours that new rows touch, or that a replaced bill version
   was in. A store-hour's current rows are those of its latest run.
 
-A run counts once it is recorded in the progress table. A stopped run is therefore invisible, and the
+A run counts once the progress table lists its files. A stopped run is therefore invisible, and the
 next one writes the same folders again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +26,14 @@ from storelens.config import DEFAULT_CONFIG, GOLD_COLUMNS, PipelineConfig, prepa
 from storelens.operators.dedup import pick_per_key
 from storelens.plans import stages
 from storelens.plans.publish import GOLD_SCHEMA
-from storelens.sources.feeds import read_feed
+from storelens.sources.feeds import landed_files, read_feed
 from storelens.sources.layers import Lake, path_exists
 
 log = logging.getLogger(__name__)
 
 SILVER_BILL_COLUMNS = list(stages.BILL_OUT) + ["received_at", "_source_file", "_ingested_at", "_row_hash"]
 STORE_HOUR = ["store_id", "trade_date", "hour"]
-PROGRESS = "run INT, bills_until TIMESTAMP, footfall_until TIMESTAMP"
+PROGRESS = "run INT, feed STRING, file STRING"
 
 
 def _matching(rows: DataFrame, keys: DataFrame, names: list[str]) -> DataFrame:
@@ -57,13 +57,11 @@ class StoreHourUpkeep:
         self.cfg = cfg
         self.lake = Lake(root, cfg.table_format)
         self.stores = stages.ingest_bronze(read_feed(spark, feeds_dir, "stores", True), "stores")
-        self.bills = self._bronze("bills")
-        self.footfall = self._bronze("footfall")
-        self.version_schema = self._versions_of(self.bills).schema
-        self.footfall_schema = stages.clean_footfall(self.footfall, cfg).schema
+        self.version_schema = self._versions_of(self._bronze("bills")).schema
+        self.footfall_schema = stages.clean_footfall(self._bronze("footfall"), cfg).schema
 
-    def _bronze(self, feed: str) -> DataFrame:
-        return stages.ingest_bronze(read_feed(self.spark, self.feeds_dir, feed, True), feed)
+    def _bronze(self, feed: str, files: list[str] | None = None) -> DataFrame:
+        return stages.ingest_bronze(read_feed(self.spark, self.feeds_dir, feed, True, files), feed)
 
     def _versions_of(self, bronze_bills: DataFrame) -> DataFrame:
         return stages.classify_bills(bronze_bills, self.stores, self.cfg).select(*SILVER_BILL_COLUMNS, "reject_reason")
@@ -82,13 +80,12 @@ class StoreHourUpkeep:
         stored = self.spark.read.format(self.lake.table_format).schema(columns).load(self._path(table))
         return stored.where(F.col("run") <= run)
 
-    def progress(self) -> tuple[int, dt.datetime | None, dt.datetime | None]:
-        """Last finished run (-1: none), and the landing times up to which it took bills and readings."""
+    def progress(self) -> tuple[int, set[tuple[str, str]]]:
+        """Last finished run (-1: none), and feed and path of every file taken in by then."""
         if not path_exists(self.spark, self._path("progress")):
-            return -1, None, None
-        runs = self.spark.read.format(self.lake.table_format).schema(PROGRESS).load(self._path("progress"))
-        last = runs.agg(F.max("run"), F.max("bills_until"), F.max("footfall_until")).first()
-        return (-1 if last[0] is None else last[0]), last[1], last[2]
+            return -1, set()
+        taken = self.spark.read.format(self.lake.table_format).schema(PROGRESS).load(self._path("progress")).collect()
+        return max((row.run for row in taken), default=-1), {(row.feed, row.file) for row in taken}
 
     def _latest_versions(self, run: int) -> DataFrame:
         versions = self._read("bill_versions", self.version_schema, run).drop("run")
@@ -108,27 +105,22 @@ class StoreHourUpkeep:
             same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
         return rows.join(latest, same, "left_semi").select(*GOLD_COLUMNS)
 
-    def _landed(self, bronze: DataFrame, since: dt.datetime | None) -> tuple[DataFrame, dt.datetime | None]:
-        """Rows that landed after `since`, and the time of the last one."""
-        until = bronze.agg(F.max("received_at")).first()[0]
-        new = bronze if since is None else bronze.where(F.col("received_at") > F.lit(since))
-        return new if until is None else new.where(F.coalesce(F.col("received_at") <= F.lit(until), F.lit(True))), until
-
     def apply_new_landings(self) -> bool:
-        """Take in everything that landed since the last finished run; False if nothing did."""
-        finished, bills_since, footfall_since = self.progress()
-        bills, bills_until = self._landed(self.bills, bills_since)
-        footfall, footfall_until = self._landed(self.footfall, footfall_since)
-        if finished >= 0 and (bills_until, footfall_until) == (bills_since, footfall_since):
+        """Take in all files that landed since the last finished run; False if there are none."""
+        finished, taken = self.progress()
+        landed = {(feed, file) for feed in ("bills", "footfall") for file in landed_files(self.spark, self.feeds_dir, feed)}
+        new = sorted(landed - taken)
+        if not new:
             return False
         run = finished + 1
-        self._write(self._versions_of(bills), "bill_versions", run)
+        self._write(self._versions_of(self._bronze("bills", [file for feed, file in new if feed == "bills"])), "bill_versions", run)
         if self.with_gold:
+            footfall = self._bronze("footfall", [file for feed, file in new if feed == "footfall"])
             self._write(stages.clean_footfall(footfall, self.cfg), "footfall", run)
             self._write(self._touched_gold(run), "store_hour", run)
-        done = self.spark.createDataFrame([(run, bills_until, footfall_until)], PROGRESS)
+        done = self.spark.createDataFrame([(run, feed, file) for feed, file in new], PROGRESS).coalesce(1)
         done.write.mode("append").format(self.lake.table_format).save(self._path("progress"))
-        log.info("run %s took in landings up to %s and %s", run, bills_until, footfall_until)
+        log.info("run %s took in %s files", run, len(new))
         return True
 
     def _touched_gold(self, run: int) -> DataFrame:

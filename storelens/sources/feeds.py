@@ -44,14 +44,23 @@ def feed_path(feeds_dir: str, name: str) -> str:
     return f"{feeds_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, feeds_dir: str, name: str, with_source_file: bool = False) -> DataFrame:
-    """Read one raw feed, projecting only its own columns.
+def landed_files(spark: SparkSession, feeds_dir: str, name: str) -> set[str]:
+    """The files that a raw feed consists of by now."""
+    return set(spark.read.parquet(feed_path(feeds_dir, name)).inputFiles())
+
+
+def read_feed(
+    spark: SparkSession, feeds_dir: str, name: str, with_source_file: bool = False, files: list[str] | None = None
+) -> DataFrame:
+    """Read one raw feed, or only some of its files, projecting only its own columns.
 
     With ``with_source_file`` the scan also yields ``_source_file``, the path of
     the file each row came from, read from the scan's hidden file metadata
     (it is only available directly on the scan).
     """
-    df = spark.read.parquet(feed_path(feeds_dir, name))
+    df = spark.read.parquet(*(files or [feed_path(feeds_dir, name)]))
+    if files == []:
+        df = df.where(F.lit(False))
     cols = [F.col(c) for c in feed_columns(name)]
     if with_source_file:
         cols.append(F.col("_metadata.file_path").alias("_source_file"))

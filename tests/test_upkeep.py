@@ -59,6 +59,19 @@ def test_each_landing_is_taken_in_once(spark, feeds, scratch):
     assert {(r.store_id, r.hour) for r in touched.collect()} == {("ST0000001", 12), ("ST0000001", 13)}
 
 
+def test_rows_with_equal_or_earlier_landing_times_are_not_missed(spark, feeds, scratch):
+    land(spark, feeds, 1)
+    assert StoreHourUpkeep(spark, feeds, f"{scratch}/lake").apply_new_landings()
+    late = [("B7", "ST0000001", "2026-03-03 13:10:00", "1", "7.00", DAY2), ("B8", "ST0000001", "2026-03-03 13:20:00", "1", "8.00", DAY1)]
+    spark.createDataFrame(late, feed_schema("bills")).write.mode("append").parquet(f"{feeds}/bills.parquet")
+    land(spark, feeds, 0)
+    upkeep = StoreHourUpkeep(spark, feeds, f"{scratch}/lake")
+    assert upkeep.apply_new_landings()
+    batch = FeedPipeline(spark, feeds)
+    assert rows(upkeep.gold()) == rows(batch.gold)
+    assert rows(upkeep.silver_bills().select("bill_id", "bill_amount")) == rows(batch.silver_bills.select("bill_id", "bill_amount"))
+
+
 @pytest.mark.parametrize("table", ["bill_versions", "footfall", "store_hour"])
 def test_a_run_stopped_after_any_write_is_repeated(spark, feeds, scratch, monkeypatch, table):
     land(spark, feeds, 0)
