@@ -314,7 +314,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         pairs = long.join(pivots, "key").where("group <> pivot.group").where(
             f"100 * least(size, pivot.size) >= {PERCENT} * greatest(size, pivot.size)"
         )
-        add(_links(docs, pairs.select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))))
+        # A document is in many long lists with much the same members; the most central pivots of all of them do.
+        central = pairs.groupBy("id", "draw").agg(F.min("pivot").alias("pivot"))
+        add(_links(docs, central.select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))))
     open_lists = saved(_grouped(lists, groups), "open-lists")
     long = saved(_long_lists(open_lists), "long-keys")
     # A pair with a long list in common is found there, so the short lists need not count that one.
