@@ -142,6 +142,64 @@ SELECT store_id, MIN(bill_ts) AS burst_start, MAX(bill_ts) AS burst_end, COUNT(*
 FROM numbered GROUP BY store_id, burst
 """
 
+STORE_HOUR_HISTORY_SQL = f"""
+WITH {CLEAN_FOOTFALL_CTE},
+{SILVER_BILLS_CTE},
+landings AS (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day FROM bills UNION SELECT CAST(received_at AS DATE) FROM clean_footfall),
+days AS (SELECT CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day FROM landings),
+readings AS (
+    SELECT day, f.* FROM clean_footfall f JOIN days ON CAST(f.received_at AS DATE) <= day WHERE trade_date IS NOT NULL AND hour IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY day, store_id, trade_date, hour ORDER BY received_at DESC, _row_hash) = 1
+),
+copies AS (
+    SELECT day, b.* FROM b_typed b JOIN days ON CAST(b.received_at AT TIME ZONE 'UTC' AS DATE) <= day
+    QUALIFY row_number() OVER (PARTITION BY day, bill_id ORDER BY b.received_at DESC, _row_hash) = 1
+),
+sales AS (
+    SELECT day, store_id, CAST(bill_ts AS DATE) AS trade_date, CAST(hour(bill_ts) AS INTEGER) AS hour,
+           COUNT(bill_id) AS bills, {_M2.format(x='bill_amount')} AS revenue
+    FROM copies JOIN stores USING (store_id) WHERE city IS NOT NULL AND COALESCE(hour(bill_ts) BETWEEN 10 AND 21, true) GROUP BY 1, 2, 3, 4
+),
+stacked AS (
+    SELECT day, store_id, trade_date, hour, true AS has_reading, footfall, 0 AS bills, 0.0 AS revenue FROM readings
+    UNION ALL SELECT day, store_id, trade_date, hour, false, NULL, bills, revenue FROM sales
+),
+states AS (
+    SELECT day, store_id, trade_date, hour, bool_or(has_reading) AS has_reading, MAX(footfall) AS footfall,
+           CAST(SUM(bills) AS BIGINT) AS bills, COALESCE(SUM(revenue), 0.0) AS revenue
+    FROM stacked GROUP BY 1, 2, 3, 4
+),
+numbered AS (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY store_id, trade_date, hour, has_reading, footfall, bills, revenue ORDER BY day) AS INTEGER) AS run FROM states
+),
+runs AS (
+    SELECT store_id, trade_date, hour, MIN(day) AS valid_from, NULLIF(MAX(day), (SELECT MAX(day) FROM days)) AS valid_to, has_reading, footfall, bills, revenue
+    FROM numbered GROUP BY store_id, trade_date, hour, has_reading, footfall, bills, revenue, run
+),
+names AS (
+    SELECT store_id, nfc_normalize(replace(lower(nfc_normalize(trim(city))), 'ß', 'ss')) AS city,
+           nfc_normalize(replace(lower(nfc_normalize(trim(format))), 'ß', 'ss')) AS format
+    FROM stores
+)
+SELECT r.store_id, trade_date, hour, valid_from, valid_to, city, format, isodow(trade_date) IN (6, 7) AS is_weekend, has_reading, footfall, bills, revenue,
+       CASE WHEN footfall > 0 THEN CAST(bills AS DOUBLE) / footfall END AS conversion_rate, COALESCE(footfall > 0, false) AS sensor_ok
+FROM runs r LEFT JOIN names n ON n.store_id = r.store_id
+"""
+
+RECOVER_REJECTED_BILLS_SQL = f"""
+WITH {SILVER_BILLS_CTE},
+forms AS (SELECT store_id, city, nfc_normalize(lower(trim(store_id))) AS form FROM stores),
+lone AS (SELECT form, MIN(store_id) AS store_id, MIN(city) AS city FROM forms GROUP BY form HAVING COUNT(DISTINCT store_id) = 1),
+placed AS (
+    SELECT r.*, COALESCE(s.store_id, l.store_id) AS found, CASE WHEN s.store_id IS NULL THEN l.city ELSE s.city END AS found_city
+    FROM bill_rejects r LEFT JOIN stores s ON s.store_id = r.store_id LEFT JOIN lone l ON l.form = nfc_normalize(lower(trim(r.store_id)))
+)
+SELECT bill_id, store_id AS store_id_sent, found AS store_id, bill_ts, items, bill_amount, received_at AT TIME ZONE 'UTC' AS received_at,
+       CASE WHEN found IS NULL THEN 'unknown_store' WHEN bill_hour < 10 OR bill_hour > 21 THEN 'outside_trading_hours'
+            WHEN found_city IS NULL THEN 'needs_city' ELSE 'recovered' END AS outcome
+FROM placed
+"""
+
 # Exact counts; the job's estimates lie within 5 % of them.
 DISTINCT_BILLS_ANY_PERIOD_SQL = """
 WITH landed AS (SELECT store_id, bill_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day FROM bills WHERE bill_id IS NOT NULL),
@@ -162,4 +220,6 @@ SALES_SQL = {
     "bill_last_known_traffic": BILL_LAST_KNOWN_TRAFFIC_SQL,
     "counter_outage_sales": COUNTER_OUTAGE_SALES_SQL,
     "sales_bursts": SALES_BURSTS_SQL,
+    "store_hour_history": STORE_HOUR_HISTORY_SQL,
+    "recover_rejected_bills": RECOVER_REJECTED_BILLS_SQL,
 }

@@ -124,6 +124,7 @@ def classify_bills(
     bronze_bills: DataFrame,
     stores: DataFrame,
     cfg: PipelineConfig = DEFAULT_CONFIG,
+    by_landing_day: bool = False,
 ) -> DataFrame:
     """Typed, deduplicated bills with their store lookup and reject reason.
 
@@ -131,11 +132,15 @@ def classify_bills(
     group) the newest landed copy wins, ties to the smallest fingerprint, even
     when it is the one that gets rejected.  A store is known when its id
     matches exactly and its city is not NULL.  A NULL bill time passes the
-    trading-hours rule.
+    trading-hours rule.  ``by_landing_day`` keeps the newest copy of each UTC
+    landing day instead, with that day as ``landed_on``.
     """
     typed = type_bills(bronze_bills)
     keep = [c for c in typed.columns if c in BILL_OUT or c == "received_at" or c in LINEAGE_COLUMNS]
-    deduped = dedupe_latest(typed.select(*keep), ["bill_id"], "received_at", ("_row_hash",))
+    typed, keys = typed.select(*keep), ["bill_id"]
+    if by_landing_day:
+        typed, keys = typed.withColumn("landed_on", F.to_date("received_at")), ["bill_id", "landed_on"]
+    deduped = dedupe_latest(typed, keys, "received_at", ("_row_hash",))
     with_hour = deduped.withColumn("bill_hour", F.hour("bill_ts"))
     looked_up = lookup_join(
         with_hour,

@@ -7,7 +7,9 @@ import random
 
 import pytest
 
-from storelens.operators import asof, daily_sketches, reconcile, sales_drivers, time_runs
+from pyspark.sql import functions as F
+
+from storelens.operators import asof, bill_repair, daily_sketches, history, reconcile, sales_drivers, time_runs
 from storelens.plans import sales_jobs
 from storelens.plans.pipeline import FeedPipeline
 from storelens.plans.sales_sql import DISTINCT_BILLS_ANY_PERIOD_SQL, SALES_SQL
@@ -129,3 +131,51 @@ def test_distinct_bills_of_any_period_come_from_daily_sketches(spark, sf_small):
     some = daily_sketches.distinct_between(summaries, dt.date(2026, 3, 3), dt.date(2026, 3, 5)).where("store_id = 'ST0000000'").first()
     counted = FeedPipeline(spark, sf_small).raw("bills").where("store_id = 'ST0000000' and bill_id is not null and to_date(received_at) between '2026-03-03' and '2026-03-05'")
     assert abs(some.distinct_bills_estimate - counted.select("bill_id").distinct().count()) <= 0.05 * counted.count()
+
+
+def test_history_gives_back_the_state_of_any_day(spark, sf_odd):
+    table = sales_jobs.store_hour_history(spark, sf_odd)
+    columns = list(reconcile.RECONCILED_COLUMNS)
+    middle = table.agg(F.date_from_unix_date(F.median(F.unix_date("valid_from")).cast("int"))).first()[0]
+    before = dt.datetime.combine(middle + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    for valid, state in (
+        (F.col("valid_to").isNull(), FeedPipeline(spark, sf_odd).reconciled),
+        ((F.col("valid_from") <= middle) & F.coalesce(F.col("valid_to") >= middle, F.lit(True)), FeedPipeline(spark, sf_odd, landed_before=before).reconciled),
+    ):
+        found = table.where(valid).select(*columns)
+        assert found.count() > 0
+        assert found.exceptAll(state).isEmpty() and state.exceptAll(found).isEmpty()
+
+
+def test_a_store_hour_can_leave_the_history_and_return(spark):
+    versions = [("1", "A", at(2, 10), 5.0, at(2, 0).date(), None), ("1", "A", at(2, 9), 5.0, at(4, 0).date(), "outside_trading_hours"), ("1", "A", at(2, 10), 5.0, at(7, 0).date(), None)]
+    versions = spark.createDataFrame(versions, f"{BILLS}, landed_on date, reject_reason string")
+    stores = spark.createDataFrame([("A", "x", "mall")], "store_id string, city string, format string")
+    rows = history.store_hour_history(spark.createDataFrame([], READINGS), versions, stores).orderBy("valid_from").collect()
+    assert [(r.valid_from.day, r.valid_to and r.valid_to.day, r.bills, r.revenue) for r in rows] == [(2, 3, 1, 5.0), (7, None, 1, 5.0)]
+
+
+def test_rejects_find_their_store_only_if_one_id_fits(spark):
+    stores = spark.createDataFrame([("ST1", "x"), ("ST2", None), ("ab", "x"), ("AB", "x"), ("É1", "x")], "store_id string, city string")
+    sent = ["st1 ", "st2", "Ab", "AB", None, "zz", "é1", "ST2"]
+    rejects = [(str(k), s, at(2, 12), 1, 1.0, at(2, 13)) for k, s in enumerate(sent)] + [("late", "st1", at(2, 23), 1, 1.0, at(3, 1)), ("timeless", "st1", None, 1, 1.0, at(3, 1))]
+    rejects = spark.createDataFrame(rejects, "bill_id string, store_id string, bill_ts timestamp, items int, bill_amount double, received_at timestamp")
+    found = {r.bill_id: (r.store_id, r.outcome) for r in bill_repair.recover_bills(rejects, stores).collect()}
+    assert found == {
+        "0": ("ST1", "recovered"), "1": ("ST2", "needs_city"), "2": (None, "unknown_store"), "3": ("AB", "recovered"), "4": (None, "unknown_store"),
+        "5": (None, "unknown_store"), "6": ("É1", "recovered"), "7": ("ST2", "needs_city"), "late": ("ST1", "outside_trading_hours"), "timeless": ("ST1", "recovered"),
+    }
+
+
+def test_mistyped_amounts_stand_out(spark):
+    """The amounts are made up: log-normal per item, with a few typed without their decimal point."""
+    draw = random.Random(3)
+    bills = []
+    for k in range(4000):
+        items = draw.randrange(1, 9)
+        amount = round(items * draw.lognormvariate(3, 0.3), 2)
+        bills.append((str(k), "A" if k % 4 else "B", at(2, 12), items, amount * 100 if k % 500 == 7 else -amount if k % 50 == 3 else amount))
+    bills += [("none", "A", None, None, None), ("zero", None, None, 0, 0.0)]
+    found = bill_repair.suspect_amounts(spark.createDataFrame(bills, "bill_id string, store_id string, bill_ts timestamp, items int, bill_amount double")).collect()
+    assert {r.bill_id for r in found} == {str(k) for k in range(7, 4000, 500)}
+    assert all(50 < r.times_typical < 250 for r in found)
