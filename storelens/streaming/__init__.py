@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: continuous bronze ingest and live hourly revenue.
+"""Structured Streaming jobs: continuous bronze ingest, live store-hours and alarms.
 
 Every query writes through a checkpointed file sink, which commits each
 micro-batch exactly once: a stopped query restarted on the same checkpoint
