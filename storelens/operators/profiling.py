@@ -271,26 +271,37 @@ def exact_median_by(df: DataFrame, key: str, value: str) -> DataFrame:
     when the count is even).
 
     Rows are first counted per (key, value) -- a partial aggregation in every
-    task -- so the ranking window per key runs over distinct values, not over
-    rows; a store with a third of all bills has only as many window rows as
-    it has distinct amounts.
+    task -- and then per key and whole unit of the value. Only the values of
+    the unit that holds the median, or of the two units around it, are
+    ranked, so no task ranks all amounts of a store.
     """
-    vals = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(key)
-    ranked = vals.select(
-        key,
-        value,
-        (F.sum("_n").over(w) - F.col("_n")).alias("_before"),
-        F.sum("_n").over(w).alias("_through"),
-        F.sum("_n").over(total).alias("_count"),
-    )
+    number = F.col(value).cast("double")
+    unit = F.when(F.isnan(number), F.lit(2**63 - 1)).otherwise(F.floor(number))
+    vals = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_unit", unit)
+    of_key = Window.partitionBy(key)
+    so_far = of_key.orderBy("_unit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lo_rank = F.floor((F.col("_count") + 1) / 2)
     hi_rank = F.ceil((F.col("_count") + 1) / 2)
-    covers_lo = (F.col("_before") < lo_rank) & (lo_rank <= F.col("_through"))
-    covers_hi = (F.col("_before") < hi_rank) & (hi_rank <= F.col("_through"))
-    picked = ranked.where(covers_lo | covers_hi)
-    return picked.groupBy(key).agg(
+    middle = (
+        vals.groupBy(key, "_unit")
+        .agg(F.sum("_n").alias("_n"))
+        .select(
+            F.col(key).alias("_key"),
+            F.col("_unit").alias("_middle"),
+            (F.sum("_n").over(so_far) - F.col("_n")).alias("_start"),
+            F.sum("_n").over(so_far).alias("_end"),
+            F.sum("_n").over(of_key).alias("_count"),
+        )
+        .where((F.col("_start") < hi_rank) & (F.col("_end") >= lo_rank))
+    )
+    within = Window.partitionBy(key, "_unit").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = vals.join(middle, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_unit") == F.col("_middle"))).withColumn(
+        "_through", F.col("_start") + F.sum("_n").over(within)
+    )
+    before = F.col("_through") - F.col("_n")
+    covers_lo = (before < lo_rank) & (lo_rank <= F.col("_through"))
+    covers_hi = (before < hi_rank) & (hi_rank <= F.col("_through"))
+    return ranked.where(covers_lo | covers_hi).groupBy(key).agg(
         F.first("_count").cast("long").alias("amounts"),
         ((F.min(F.when(covers_lo, F.col(value))) + F.max(F.when(covers_hi, F.col(value)))) / 2).alias("median_amount"),
     )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from statistics import median
 
 import pytest
 
 from storelens.operators import store_reports
+from storelens.operators.profiling import exact_median_by
 from storelens.plans.catalog import describe_layers, register_layers
 from storelens.plans.publish import GOLD_SCHEMA, backfill_dates, publish_by_date, read_by_date
 from storelens.sources.header_csv import bronze_by_header
@@ -115,3 +117,11 @@ def test_backfill_empties_a_date_without_rows(spark, scratch):
     stores = spark.createDataFrame([("A", "c", "f")], "store_id string, city string, format string")
     backfill_dates(spark, footfall, bills, stores, f"{scratch}/gold", days[0], days[0])
     assert [r.trade_date for r in read_by_date(spark, f"{scratch}/gold").collect()] == days[1:]
+
+
+def test_exact_median_equals_sorted_middle(spark):
+    """Medians within one unit, between two distant ones, of refunds, and of a key that is null."""
+    amounts = {"a": [1.25, 1.5, 1.75, 900.0], "b": [1.0, 99.5], "c": [-3.5, -3.25, -3.0], "d": [7.0] * 5 + [8.5], None: [2.0, 2.5], "e": []}
+    rows = [(k, x) for k, values in amounts.items() for x in [*values, None]]
+    found = exact_median_by(spark.createDataFrame(rows, "store string, amount double").repartition(3), "store", "amount")
+    assert {r.store: (r.amounts, r.median_amount) for r in found.collect()} == {k: (len(v), median(v)) for k, v in amounts.items() if v}
