@@ -5,7 +5,8 @@ like short ones. The parts become TF-IDF vectors, with document frequencies coun
 corpus. A distributed randomised singular value decomposition gives the latent space that they span.
 Every overlapping passage of every document is projected into it, and passages with a high cosine to
 a part are candidates. A candidate is a leak if the text around it keeps enough of the whole item's
-words in their order (longest common subsequence), or fewer of them together with the item's answer.
+words close together and in their order (longest common subsequence), or fewer of them with the item's
+answer nearby. Short items must be there word for word, as their words are common in any text.
 """
 
 from __future__ import annotations
@@ -32,6 +33,12 @@ RANK = 256
 COMMON = 0.02
 #: ... but for this many of the rarest words of each part.
 RAREST = 8
+#: The words that a text keeps of an item must stand within this many times the item's length.
+SPREAD = 2
+#: Items with fewer words must be in the text unchanged ...
+SHORT_ITEM = 8
+#: ... and those with fewer than this, such as a bare name, must be the whole text.
+BARE_ITEM = 4
 _SENTENCE_END = re.compile(r"[.!?]\s+")
 
 
@@ -93,6 +100,19 @@ def common_subsequence(masks: dict[int, int], length: int, words: list[int]) ->
     return length - free.bit_count()
 
 
+def kept_together(item: Item, text: list[int]) -> float:
+    """Largest share of the item's words that `text` keeps in order within one stretch.
+
+    A stretch has SPREAD times the item's length, and one starts at every half of that length.
+    Of a short item, a text keeps all words in a row or nothing.
+    """
+    n = len(item.words)
+    if n < SHORT_ITEM:
+        return float(any(text[k : k + n] == item.words for k in range(len(text) - n + 1)))
+    stretches = (text[k : k + SPREAD * n] for k in range(0, max(1, len(text) - SPREAD * n + n // 2), n // 2))
+    return max(common_subsequence(item.masks, n, stretch) for stretch in stretches) / n
+
+
 def read_items(benchmark: DataFrame) -> list[Item]:
     """Benchmark items of one pass. The answer is the column `answer` if there is one, else the last sentence."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -231,9 +251,14 @@ def search(index: Index, rule: LeakRule, texts: pa.Array) -> Iterator[tuple[int,
             begin = int(before[r]) + place * reach
             margin = max(STRIDE, len(item.words))
             near = hashes[max(int(before[r]), begin - margin) : min(int(before[r + 1]), begin + reach + STRIDE + margin)].tolist()
-            kept = common_subsequence(item.masks, len(item.words), near) / len(item.words)
             answered = common_subsequence(item.answer_masks, len(item.answer), near) >= rule.answer_kept * len(item.answer)
-            if kept >= (rule.kept_with_answer if answered else rule.kept):
+            needed = rule.kept_with_answer if answered else rule.kept
+            if common_subsequence(item.masks, len(item.words), near) < needed * len(item.words):
+                continue
+            if len(item.words) < BARE_ITEM and before[r + 1] - before[r] > len(item.words):
+                continue
+            kept = kept_together(item, near)
+            if kept >= needed:
                 found = (kept, cosine, answered)
                 best[r, i] = max(best.get((r, i), found), found)
         for (r, i), (kept, cosine, answered) in best.items():
@@ -243,8 +268,9 @@ def search(index: Index, rule: LeakRule, texts: pa.Array) -> Iterator[tuple[int,
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Benchmark items that documents contain, also reworded ones.
 
-    Returns doc_id, item_id, cosine, kept (share of the item's words found in order) and
-    answer_found, a row for each leaking document and item. Null or blank texts match nothing.
+    Returns doc_id, item_id, cosine, kept (share of the item's words found close together and in
+    order) and answer_found, a row for each leaking document and item. Null or blank texts match
+    nothing. An item of fewer than 8 words is found only unchanged, one of fewer than 4 only as a whole text.
     """
     ship_code()
     spark = docs.sparkSession

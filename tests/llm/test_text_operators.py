@@ -288,6 +288,45 @@ def test_exact_and_reworded_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(5, "q1"), (9, "q1")}
 
 
+def test_common_words_in_order_are_no_leak(spark):
+    apart = (
+        "The office moves in May. All capital goods go first, and a list of them hangs in the hall. Our partner in France "
+        "sends two lorries, so the way is free by noon. Everything else is packed by Friday, then we meet in Paris."
+    )
+    texts = [apart, "Everyone knows that the capital of France is Paris today", "Paris", "paris ", None, ""]
+    texts += [prose(k, 100) for k in range(40)]
+    benchmark = spark.createDataFrame([(1, "the capital of France is Paris"), (2, "Paris"), (3, None)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 2)}
+
+
+def test_kept_words_must_stand_close_together():
+    item = decontamination.Item(0, list(range(100, 120)), [1])
+    filler = [7] * 5
+    near, apart = [w for k in range(0, 20, 5) for w in [*item.words[k : k + 5], 7]], []
+    for k in range(0, 20, 5):
+        apart += item.words[k : k + 5] + filler * 6
+    assert decontamination.kept_together(item, filler * 9 + near + filler * 9) == 1
+    assert decontamination.kept_together(item, apart) <= 0.5
+    assert decontamination.kept_together(item, []) == 0
+
+
+def test_recall_on_reworded_items(spark):
+    """Nine in ten items are found again after a fifth of their words was replaced, dropped or added."""
+    draw = random.Random(8)
+    items = [prose(3_000 + k, draw.randint(14, 60)) for k in range(60)]
+    texts = [prose(k, 150) for k in range(300)]
+    for k, item in enumerate(items):
+        words = []
+        for word in item.split():
+            words += draw.choices(([word], ["other"], [], [word, "more"]), (80, 7, 6, 7))[0]
+        texts[k] = f"{prose(5_000 + k, 70)} {' '.join(words)} {texts[k]}"
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert sum((k, k) in found for k in range(60)) >= 54
+    assert all(doc == item for doc, item in found)
+
+
 def test_long_benchmark_items_are_found(spark):
     draw = random.Random(5)
     items = [" ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n)) for n in (65, 300, 900)]
@@ -317,6 +356,17 @@ def test_co_trained_classifier_on_unlabelled_documents(spark):
     assert sum(r.kept == (r.doc_id % 3 > 0) for r in rows) >= 0.97 * len(rows)
 
 
+def test_stepped_rates_equal_a_plain_loop(spark):
+    changes, rows = [[0.5, -0.2, 0.1], [0.9, 0.0, -0.3], [-0.4, 0.3, 0.2]], [(1.0, 0.0, 0.0), (0.2, 0.3, 0.5), (0.0, 0.0, 1.0)]
+    table = spark.createDataFrame(rows, "a double, b double, c double")
+    found = [r[0] for r in table.select(mixing.stepped_rate(changes, [table.a, table.b, table.c])).collect()]
+    for row, rate in zip(rows, found):
+        expected = 1.0
+        for change in changes:
+            expected = max(0.0, expected - sum(c * p for c, p in zip(change, row)))
+        assert abs(rate - expected) < 1e-12
+
+
 def test_mixture_meets_its_targets(spark):
     docs, labels = labelled_corpus(spark)
     table = mixing.mixture_rates(docs, labels, {"clean": 0.9, "low_quality": 0.1, "toxic": 0.0}).collect()
