@@ -92,6 +92,21 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.select("doc_id", "n_tokens", F.slice(padded, 1, len(DOMAINS)).alias("posterior"))
 
 
+def stepped_rate(changes: list[list[float]], posterior: list[Column]) -> Column:
+    """Rate of a row after gradient steps from rate 1, each cut off at zero. `changes` has a factor per domain for each step.
+
+    The steps are data, not code, so Spark compiles the same expression once for any number of them.
+    """
+
+    def step(rate: Column, change: Column) -> Column:
+        total = change[0] * posterior[0]
+        for k in range(1, len(posterior)):
+            total = total + change[k] * posterior[k]
+        return F.greatest(F.lit(0.0), rate - total)
+
+    return F.aggregate(F.lit(changes), F.lit(1.0), step)
+
+
 def fit_rates(table: DataFrame, targets: list[float], steps: int = 40, tolerance: float = 1e-3) -> Column:
     """Rate of each row of `table` (`n_tokens`, `posterior`), as an expression of its posterior.
 
@@ -105,6 +120,7 @@ def fit_rates(table: DataFrame, targets: list[float], steps: int = 40, tolerance
     overlap = [flat[k * len(p) : (k + 1) * len(p)] for k in range(len(p))]
     weight = [1 / row[k] if row[k] > 0 else 0.0 for k, row in enumerate(overlap)]
     step = 1 / max([sum(w * x for x in row) for w, row in zip(weight, overlap)] + [1e-9])
+    changes: list[list[float]] = []
     rate, before = F.lit(1.0), [float("inf")] * len(p)
     for _ in range(steps):
         sums = table.agg(*[F.sum(rate * F.col("n_tokens") * a) for a in p]).first()
@@ -112,11 +128,8 @@ def fit_rates(table: DataFrame, targets: list[float], steps: int = 40, tolerance
         if max(abs(g - b) for g, b in zip(gaps, before)) <= tolerance * sum(targets):
             break
         before = gaps
-        change = [F.lit(step * w * g) * a for w, g, a in zip(weight, gaps, p)]
-        total = change[0]
-        for c in change[1:]:
-            total = total + c
-        rate = F.greatest(F.lit(0.0), rate - total)
+        changes.append([step * w * g for w, g in zip(weight, gaps)])
+        rate = stepped_rate(changes, p)
     return rate
 
 
