@@ -154,6 +154,7 @@ def co_train(sample: Sample, rounds: int = 3, taught: float = 0.1) -> Model:
 
 def draw_sample(docs: DataFrame, labels: DataFrame, size: int = MAX_SAMPLE) -> Sample:
     """About `size` labelled and `size` unlabelled documents, drawn by a hash of their id."""
+    docs = docs.select("doc_id", "text", "source", "lang")  # other columns may be named like those added here
     labels = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     marked = docs.select("doc_id").join(labels, "doc_id", "left")
     counts = marked.agg(F.count("label").alias("known"), F.count("*").alias("all")).first()

@@ -53,7 +53,7 @@ def odd(spark):
 
     docs = documents(spark, ODD)
     docs = docs.union(docs.where("doc_id = 3")).union(spark.createDataFrame([(None,) * 5], DOCS))
-    return docs.withColumns({"size": F.lit(1), "key": F.lit("k"), "rate": F.lit(2), "kept": F.lit(True), "words": F.lit("w")})
+    return docs.withColumns({"size": F.lit(1), "key": F.lit("k"), "rate": F.lit(2), "kept": F.lit(True), "words": F.lit("w"), "label": F.lit(1)})
 
 
 @pytest.fixture(scope="module")
