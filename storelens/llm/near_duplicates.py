@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.llm.components import connected
-from storelens.llm.tables import document_key, read_table, saved, ship_code
+from storelens.llm.tables import document_key, passing_tables, read_table, saved, ship_code
 from storelens.llm.words import mix, text_slices, window_hashes, word_hashes, word_spans
 
 WIDTH = 5
@@ -168,8 +168,32 @@ def _described(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "own", "set_id", "keys", "marks"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, size long, own long, set_id binary, keys array<long>, marks array<long>"
-    return saved(rows.mapInArrow(describe, schema), "shingle-keys", BATCH)
+    return rows.mapInArrow(describe, "doc_id long, size long, own long, set_id binary, keys array<long>, marks array<long>")
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """A bitmap of a whole set, of four to eight bits a shingle."""
+    bits = np.zeros(max(64, 1 << (4 * len(shingles)).bit_length()), bool)
+    bits[shingles & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_be_similar(left: bytes, right: bytes, left_size: int, right_size: int) -> bool:
+    """Whether two sets can be similar, as far as their sketches tell.
+
+    A bit that only one sketch has is a shingle that the other set lacks.
+    """
+    a, b = np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)
+    length = min(len(a), len(b))
+    # Folded, the longer one is what it would be at the shorter length.
+    a, b = np.bitwise_or.reduce(a.reshape(-1, length)), np.bitwise_or.reduce(b.reshape(-1, length))
+    shared = min(left_size - int(np.bitwise_count(a & ~b).sum()), right_size - int(np.bitwise_count(b & ~a).sum()))
+    return 100 * shared >= PERCENT * (left_size + right_size - shared)
+
+
+@F.arrow_udf(T.BooleanType())
+def _may_link(left: pa.Array, right: pa.Array, left_size: pa.Array, right_size: pa.Array) -> pa.Array:
+    return pa.array(map(may_be_similar, *(c.to_pylist() for c in (left, right, left_size, right_size))), pa.bool_())
 
 
 @F.arrow_udf(T.BooleanType())
@@ -197,24 +221,37 @@ def _likely_in(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Shingle sets of the documents in `ids`, and of a few others."""
+    """Shingle sets of the documents in `ids` and of a few others, with their sizes and sketches."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
+            found = [(s.tobytes(), len(s), sketch(s)) for s in shingle_sets(batch.column(1))]
+            sets, sizes, sketches = zip(*found) if found else ((), (), ())
+            columns = [batch.column(0), pa.array(sets, pa.binary()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "shingles", "size", "sketch"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return _likely_in(rows, "doc_id", ids).mapInArrow(describe, "id long, shingles binary")
+    return _likely_in(rows, "doc_id", ids).mapInArrow(describe, "id long, shingles binary, size long, sketch binary")
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
 
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar."""
-    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    ids = pairs.select(F.col("a").alias("id")).distinct().union(pairs.select("b").distinct())
-    sets = saved(_sets_of(docs, ids), "shingle-sets", BATCH)
-    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
-    return saved(pairs.join(left, "a").join(right, "b").where(_similar("left", "right")).select("a", "b"), "links", BATCH)
+    """Those of the pairs (a, b) whose sets are similar.
+
+    Sketches, a small part of the size of the sets, rule out most others, so that few whole sets are shuffled.
+    """
+    with passing_tables() as kept:
+        pairs = kept(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        sets = kept(_sets_of(docs, _members(pairs)), "shingle-sets", BATCH)
+        sketches = sets.select("id", "sketch", "size")
+        sketched = pairs.join(sketches.toDF("a", "left", "left_size"), "a").join(sketches.toDF("b", "right", "right_size"), "b")
+        likely = kept(sketched.where(_may_link("left", "right", "left_size", "right_size")).select("a", "b").distinct(), "likely-pairs")
+        sets = _likely_in(sets.select("id", "shingles"), "id", _members(likely))
+        left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
+        return saved(likely.join(left, "a").join(right, "b").where(_similar("left", "right")).select("a", "b"), "links", BATCH)
 
 
 def _grouped(lists: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -288,14 +325,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     count as one document. A row without one joins no group but that of its exact copies.
     """
     ship_code()
-    described = _described(docs)
-    classes = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("id"), F.any_value("size").alias("size"), F.any_value("own").alias("own"), F.any_value("keys").alias("keys"),
-        F.any_value("marks").alias("marks"),
-    )
-    listed = classes.where("id is not null").select("id", "size", "own", F.explode("keys").alias("key"))
-    repeated = saved(listed.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
-    lists = saved(_likely_in(listed, "key", repeated).join(repeated, "key"), "shingle-lists")
+    with passing_tables() as kept:
+        described = kept(_described(docs), "shingle-keys", BATCH)
+        rows = saved(described.select("doc_id", "size", "set_id"), "shingle-counts")
+        of_set = described.where("set_id is not null").groupBy("set_id")
+        classes = saved(of_set.agg(F.min("doc_id").alias("id"), F.any_value("marks").alias("marks")), "shingle-classes")
+        keyed = of_set.agg(F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in ("size", "own", "keys")])
+        listed = keyed.where("id is not null").select("id", "size", "own", F.explode("keys").alias("key"))
+        repeated = kept(listed.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+        lists = saved(_likely_in(listed, "key", repeated).join(repeated, "key"), "shingle-lists")
     links: DataFrame | None = None
     groups: DataFrame | None = None
 
@@ -324,7 +362,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     long_pairs = _long_list_candidates(open_lists.join(long, "key"), classes.select("id", "marks"))
     add(_links(docs, pairs.unionByName(long_pairs)))
     named = classes.select("set_id", "id").join(groups, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
-    return described.select("doc_id", "size", "set_id").join(named, "set_id", "left").select(
+    return rows.join(named, "set_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
 

@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
+from storelens.config import shared_dir
 from storelens.llm import (
     components,
     decontamination,
@@ -113,6 +114,22 @@ def test_automaton_parses_into_longest_known_substrings():
         assert language.phrase_count(text, root) == phrases, text
 
 
+def test_automaton_holds_the_words_of_a_sample_once():
+    sample = " ".join(f"{a}{b}" for a in WORDS for b in WORDS) + " "
+    once, repeated = language.PhraseCounts((("en", sample),)), language.PhraseCounts((("en", sample * 20),))
+
+    def states(root: dict) -> int:
+        found, open_states = {id(root)}, [root]
+        while open_states:
+            new = {id(s): s for s in open_states.pop().values() if id(s) not in found}
+            found |= set(new)
+            open_states += new.values()
+        return len(found)
+
+    assert states(repeated.roots[0]) == states(once.roots[0]) < len(sample)
+    assert [repeated[w] for w in ("riverstone", "xriver", "stonecold")] == [once[w] for w in ("riverstone", "xriver", "stonecold")]
+
+
 def test_growing_the_hash_tree_moves_keys_only_into_the_new_shard(spark):
     tree = shards.topology(8)
     keys = spark.range(20_000)
@@ -248,6 +265,28 @@ def brute_groups(texts):
     return [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_sketches_deny_no_similar_sets_and_most_others():
+    draw, kept = np.random.default_rng(3), 0
+    for size in (1, 7, 40, 300, 5000):
+        for drop in (0, size // 8, size // 4, size // 2, size):
+            a = np.unique(draw.integers(0, 1 << 63, size, np.uint64))
+            b = np.unique(np.concatenate([a[drop:], draw.integers(0, 1 << 63, drop // 3, np.uint64)]))
+            shared = len(np.intersect1d(a, b))
+            similar = 100 * shared >= near_duplicates.PERCENT * (len(a) + len(b) - shared)
+            found = near_duplicates.may_be_similar(near_duplicates.sketch(a), near_duplicates.sketch(b), len(a), len(b))
+            assert found or not similar
+            kept += found and not similar
+    assert kept <= 3
+
+
+def test_near_duplicates_leave_no_large_tables_behind(spark):
+    folder = shared_dir(spark)
+    before = set(os.listdir(folder))
+    near_duplicates.near_duplicate_groups(documents(spark, [prose(k % 5) for k in range(20)])).collect()
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert left and not left & {"shingle-keys", "shingle-sets", "shared-keys", "pairs"}
+
+
 @pytest.mark.parametrize("long_list", [near_duplicates.LONG_LIST, 2])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, long_list):
     monkeypatch.setattr(near_duplicates, "LONG_LIST", long_list)
