@@ -35,7 +35,7 @@ def words_of(text: str) -> list[str]:
 
 
 def suffix_automaton(text: str) -> dict:
-    """Root of the automaton of all substrings of `text`; a state maps a character to the next state."""
+    """Root of the automaton of all substrings of `text` that end at a space at the latest; a state maps a character to the next state."""
     states, links, lengths, last = [{}], [-1], [0], 0
     for ch in text:
         new = len(states)
@@ -59,7 +59,7 @@ def suffix_automaton(text: str) -> dict:
                     at = links[at]
                 known = clone
             links[new] = known
-        last = new
+        last = 0 if ch == " " else new
     for state in states:
         for ch, to in state.items():
             state[ch] = states[to]
@@ -82,7 +82,8 @@ class PhraseCounts(dict):
     """Word -> phrase counts under every language, packed into one integer so that sums stay cheap."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
-        self.roots = [suffix_automaton(text) for _, text in samples]
+        # Words are parsed one at a time, so the order and the repeats of a sample's words add only states.
+        self.roots = [suffix_automaton(" ".join(dict.fromkeys(text.split(" "))) + " ") for _, text in samples]
 
     def __missing__(self, word: str) -> int:
         has_letter = any(map(str.isalpha, word))  # the pattern of words lets number signs through
