@@ -192,7 +192,8 @@ def footfall_imputation(gold: DataFrame, stores: DataFrame, hours: Sequence[int]
     grid = dense_grid(store_ids, lo, (hi - lo).days + 1, hours).select(*keys)
     cells = grid.join(per_key, keys, "left").withColumn("_dow", iso_day_of_week("trade_date"))
 
-    obs = cells.where(F.col("observed").isNotNull())
+    # Every usable reading is a cell of the grid. Taken from the grid, Spark would broadcast that whole.
+    obs = per_key.where(F.col("observed").isNotNull() & F.col("store_id").isNotNull()).withColumn("_dow", iso_day_of_week("trade_date"))
     by_dow = obs.groupBy("store_id", "_dow", "hour").agg(F.percentile_approx("observed", 0.5, 10000).alias("_m1"))
     by_hour = obs.groupBy("store_id", "hour").agg(F.percentile_approx("observed", 0.5, 10000).alias("_m2"))
     by_chain = obs.groupBy("hour").agg(F.percentile_approx("observed", 0.5, 10000).alias("_m3"))
