@@ -17,6 +17,23 @@ from storelens.operators.dedup import pick_per_key, split_by_repeats
 from storelens.sources.layers import CSV_READ_OPTIONS, export_sorted_csv, write_csv
 
 
+def test_only_rows_that_may_have_copies_are_shuffled(spark):
+    rows = spark.range(2000).select(F.when(F.col("id") > 3, F.col("id") % 1900).alias("a"), F.lit(None).cast("string").alias("b"), "id")
+    single, others = (set(r.id for r in part.collect()) for part in split_by_repeats(rows, ["a", "b"]))
+    repeated = {0, 1, 2, 3, *range(1900, 2000), *range(4, 100)} - {1900, 1901, 1902, 1903}
+    assert single | others == set(range(2000)) and not single & others
+    assert repeated <= others and len(others) < len(repeated) + 20
+
+
+def test_one_row_per_key_with_copies_and_without(spark):
+    at = [dt.datetime(2026, 3, 2, hour) for hour in range(4)]
+    rows = [("x", 1, at[0], "h1"), ("x", 2, at[2], "h2"), ("y", 3, at[1], "h3"), (None, 4, at[1], "h5"), (None, 5, at[1], "h4"), ("z", 6, None, "h6")]
+    df = spark.createDataFrame(rows, "k string, v int, received_at timestamp, _row_hash string")
+    found = pick_per_key(df, ["k"], "received_at", copies="n")
+    assert found.columns == [*df.columns, "n"]
+    assert {(r.k, r.v, r.n) for r in found.collect()} == {("x", 2, 2), ("y", 3, 1), (None, 5, 2), ("z", 6, 1)}
+
+
 def test_imputation_broadcasts_no_grid(spark):
     day = F.date_add(F.lit(dt.date(2026, 3, 2)), (F.col("id") % 20).cast("int"))
     gold = spark.range(400).select(
