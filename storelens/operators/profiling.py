@@ -20,7 +20,7 @@ from storelens.functions.hashing import row_hash
 from storelens.functions.numeric import money_round, money_sum, round_half_up
 from storelens.functions.parse import parse_date, parse_double, parse_int, parse_timestamp
 from storelens.operators.conform import dense_grid
-from storelens.operators.dedup import pick_per_key
+from storelens.operators.dedup import pick_per_key, split_by_repeats
 from storelens.sources.feeds import FEED_TEXT_COLUMNS
 
 
@@ -80,7 +80,8 @@ def row_hash_collisions(raw_bills: DataFrame) -> DataFrame:
     """
     text = list(FEED_TEXT_COLUMNS["bills"])
     hashed = raw_bills.select(*text, row_hash(text).alias("_row_hash"))
-    per_variant = hashed.groupBy("_row_hash", *text).agg(F.count(F.lit(1)).alias("_n"))
+    _, repeated = split_by_repeats(hashed, ["_row_hash"])
+    per_variant = repeated.groupBy("_row_hash", *text).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_variant.groupBy("_row_hash")
         .agg(F.count(F.lit(1)).alias("variants"), F.sum("_n").cast("long").alias("rows"))
