@@ -27,7 +27,7 @@ from storelens.operators.dedup import pick_per_key
 from storelens.plans import stages
 from storelens.plans.publish import GOLD_SCHEMA
 from storelens.sources.feeds import landed_files, read_feed
-from storelens.sources.layers import Lake, path_exists
+from storelens.sources.layers import TABLE_OPTIONS, Lake, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +70,7 @@ class StoreHourUpkeep:
         return self.lake.path("upkeep", table)
 
     def _write(self, df: DataFrame, table: str, run: int) -> None:
-        df.write.mode("overwrite").format(self.lake.table_format).save(f"{self._path(table)}/run={run}")
+        df.write.mode("overwrite").format(self.lake.table_format).options(**TABLE_OPTIONS).save(f"{self._path(table)}/run={run}")
 
     def _read(self, table: str, schema: StructType, run: int) -> DataFrame:
         """Rows of a table as of a run, with the run that wrote them."""
