@@ -34,6 +34,13 @@ def test_one_row_per_key_with_copies_and_without(spark):
     assert {(r.k, r.v, r.n) for r in found.collect()} == {("x", 2, 2), ("y", 3, 1), (None, 5, 2), ("z", 6, 1)}
 
 
+def test_csv_part_files_are_bounded(spark, scratch, monkeypatch):
+    monkeypatch.setattr("storelens.sources.layers.CSV_FILE_ROWS", 100)
+    write_csv(spark.range(1000).coalesce(1), f"{scratch}/out")
+    assert len(glob.glob(f"{scratch}/out/*.csv")) == 10
+    assert spark.read.options(**CSV_READ_OPTIONS).csv(f"{scratch}/out").distinct().count() == 1000
+
+
 def test_imputation_broadcasts_no_grid(spark):
     day = F.date_add(F.lit(dt.date(2026, 3, 2)), (F.col("id") % 20).cast("int"))
     gold = spark.range(400).select(
