@@ -34,6 +34,21 @@ def test_one_row_per_key_with_copies_and_without(spark):
     assert {(r.k, r.v, r.n) for r in found.collect()} == {("x", 2, 2), ("y", 3, 1), (None, 5, 2), ("z", 6, 1)}
 
 
+def test_single_file_is_written_from_ranges_that_all_tasks_sort(spark, scratch):
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("n"), F.lit("a,b").alias("t")).repartition(7)
+    df = df.unionByName(spark.createDataFrame([(None, "none")], "n long, t string"))
+    usual = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export_sorted_csv(df, ["n"], f"{scratch}/out")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", usual)
+    (file,) = glob.glob(f"{scratch}/out/*.csv")
+    with open(file, newline="") as lines:
+        assert list(csv.reader(lines)) == [["n", "t"], ["", "none"], *[[str(n), "a,b"] for n in range(5000)]]
+    assert os.listdir(scratch) == ["out"]
+
+
 def test_csv_part_files_are_bounded(spark, scratch, monkeypatch):
     monkeypatch.setattr("storelens.sources.layers.CSV_FILE_ROWS", 100)
     write_csv(spark.range(1000).coalesce(1), f"{scratch}/out")
