@@ -10,6 +10,7 @@ and never hold a whole group in one place.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -337,14 +338,15 @@ def approx_percentiles_by(
 def approx_distinct_ids(raw_bills: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows and an estimate of distinct bill ids per store text and bill date.
 
-    HyperLogLog++ sketches merge across tasks; ``rsd`` is the relative
-    standard deviation of the estimate.
+    HyperLogLog sketches merge across tasks; ``rsd`` is the relative standard deviation of the estimate.
+    A sketch takes a few bytes for each id until it is full, so the many small groups need little memory.
     """
+    size = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
     ts = parse_timestamp("bill_ts")
     base = raw_bills.where(F.col("bill_id").isNotNull() & ts.isNotNull()).select(
-        "store_id", F.to_date(ts).alias("trade_date"), "bill_id"
+        "store_id", F.to_date(ts).alias("trade_date"), F.xxhash64("bill_id").alias("_id")  # a sketch leaves empty text out
     )
     return base.groupBy("store_id", "trade_date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("bill_id", rsd).cast("double").alias("distinct_bills_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("_id", F.lit(size))).cast("double").alias("distinct_bills_estimate"),
     )

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from storelens.operators import modeling
+from storelens.operators import modeling, profiling
 from storelens.operators.dedup import pick_per_key, split_by_repeats
 from storelens.sources.layers import CSV_READ_OPTIONS, export_sorted_csv, write_csv
 
@@ -66,3 +66,17 @@ def test_imputation_broadcasts_no_grid(spark):
     assert filled.count() == 20 * 20 * 2
     plan = filled._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Generate explode") == 1
+
+
+def test_distinct_estimates_grow_with_the_ids_of_a_group(spark):
+    """Most store-days hold few bills, so they must not each reserve a full sketch. The bills are made up."""
+    bills = spark.range(40_000).selectExpr(
+        "CASE WHEN id = 0 THEN '' ELSE concat('b', id div 2) END AS bill_id",
+        "CASE WHEN id < 2 THEN 'few' WHEN id < 100 THEN NULL ELSE 'many' END AS store_id", "'2026-03-02 10:00:00' AS bill_ts",
+    )
+    found = profiling.approx_distinct_ids(bills)
+    assert "approx_count_distinct" not in found._jdf.queryExecution().analyzed().toString()
+    rows = {r.store_id: (r.rows, r.distinct_bills_estimate) for r in found.collect()}
+    assert {store: count for store, (count, _) in rows.items()} == {"few": 2, None: 98, "many": 39_900}
+    for store, exact in (("few", 2), (None, 49), ("many", 19_950)):
+        assert abs(rows[store][1] - exact) <= 0.05 * exact
