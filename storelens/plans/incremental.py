@@ -89,6 +89,8 @@ class StoreHourUpkeep:
 
     def _latest_versions(self, run: int) -> DataFrame:
         versions = self._read("bill_versions", self.version_schema, run).drop("run")
+        if run <= 0:  # one run writes one version of each id
+            return versions
         return pick_per_key(versions, ["bill_id"], "received_at", ("_row_hash",))
 
     def silver_bills(self, run: int | None = None) -> DataFrame:

@@ -128,3 +128,11 @@ def test_every_position_comes_once_among_a_million_keys(spark):
     keys = spark.range(1_000_003).select(F.format_string("K%07d", F.pmod(F.col("id") * 7919, F.lit(1_000_003))).alias("k"))
     positioned = ordinal_index(keys, "k", "at")
     assert positioned.where(F.expr("at <> cast(substring(k, 2) as long)")).count() == 0
+
+
+def test_bills_of_a_single_run_are_not_searched_for_repeats_again(spark, sf_small, scratch):
+    upkeep = StoreHourUpkeep(spark, sf_small, scratch, with_gold=False)
+    upkeep.apply_new_landings()
+    bills = upkeep.silver_bills()
+    assert "Exchange" not in bills._jdf.queryExecution().executedPlan().toString()
+    assert bills.select("bill_id").distinct().count() == bills.count()
