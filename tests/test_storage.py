@@ -143,3 +143,18 @@ def test_bronze_keeps_rows_and_fingerprints(spark, sf_small):
     )
     assert same.where("n > 1").count() == 0
     assert stages.ingest_bronze(raw, "bills", RUN_AT).columns == bronze.columns
+
+
+def test_cleaning_keeps_no_bills_beside_the_tables(spark, sf_small, scratch, monkeypatch):
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    lake = StoreHourLake(spark, sf_small, f"{scratch}/lake", run_at=RUN_AT)
+    lake.land_bronze(("stores", "bills"))
+    lake.clean_bills()
+    assert not [columns for columns in kept if "bill_id" in columns or "bill_amount" in columns]
+    counts, bronze = lake.counts, lake.table("bronze", "bills")
+    assert counts["bills_before_dedup"] == bronze.count()
+    assert counts["bills_after_dedup"] == bronze.select("bill_id").distinct().count()
+    rejected = counts["bills_rejected_unknown_store"] + counts["bills_rejected_outside_hours"]
+    assert rejected == lake.table("silver", "bill_rejects").count() and counts["bills_out"] + rejected == counts["bills_after_dedup"]
