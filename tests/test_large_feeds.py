@@ -25,6 +25,14 @@ def test_only_rows_that_may_have_copies_are_shuffled(spark):
     assert repeated <= others and len(others) < len(repeated) + 20
 
 
+def test_many_copies_leave_other_rows_unshuffled(spark):
+    rows = spark.range(1_800_000).select(F.when(F.col("id") < 800_000, F.col("id") % 400_000).otherwise(F.col("id")).alias("k"))
+    single, others = split_by_repeats(rows, ["k"])
+    assert others.where("k < 400000").count() == 800_000
+    assert others.where("k >= 800000").count() < 1000
+    assert single.where("k < 400000").count() == 0
+
+
 def test_one_row_per_key_with_copies_and_without(spark):
     at = [dt.datetime(2026, 3, 2, hour) for hour in range(4)]
     rows = [("x", 1, at[0], "h1"), ("x", 2, at[2], "h2"), ("y", 3, at[1], "h3"), (None, 4, at[1], "h5"), (None, 5, at[1], "h4"), ("z", 6, None, "h6")]
